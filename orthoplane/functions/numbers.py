@@ -52,15 +52,18 @@ def parse_numeral(field: Column) -> Column:
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
-def _shortest_scientific(a: Column) -> Column:
-    """``d.ddde+XX`` text of a non-negative finite double with the fewest digits that
-    read back as the same double."""
-    out = None
-    for n in range(17):
-        s = F.format_string(f"%.{n}e", a)
-        hit = s.try_cast("double") == a
-        out = F.when(hit, s) if out is None else out.when(hit, s)
-    return out.otherwise(F.format_string("%.16e", a))
+def _shortest_scientific_expr(src: str) -> Column:
+    """``d.ddde+XX`` text of ``|src|`` with the fewest digits that read back as the same
+    double: the first of the 17 precisions whose text round-trips.
+
+    One higher-order expression per value keeps the generated code small however many
+    numbers a row prints.
+    """
+    a = f"abs(`{src}`)"
+    return F.expr(
+        f"filter(transform(sequence(0, 16), n -> format_string(concat('%.', n, 'e'), {a})), "
+        f"s -> try_cast(s AS DOUBLE) = {a})[0]"
+    )
 
 
 def _with_digits(df: DataFrame, src: str, tag: str) -> DataFrame:
@@ -72,7 +75,7 @@ def _with_digits(df: DataFrame, src: str, tag: str) -> DataFrame:
     """
     a = F.abs(F.col(src))
     sci = f"_s_{tag}"
-    df = df.withColumn(sci, _shortest_scientific(a))
+    df = df.withColumn(sci, _shortest_scientific_expr(src))
     lead = F.regexp_extract(F.col(sci), r"^([0-9])", 1)
     frac = F.regexp_extract(F.col(sci), r"^[0-9]\.?([0-9]*)e", 1)
     exp = F.regexp_extract(F.col(sci), r"e([+-][0-9]+)$", 1).cast("int")
