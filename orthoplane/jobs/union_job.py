@@ -1,0 +1,5 @@
+"""The file-to-file union job (see ``plans.unions.polygon_union_job_on``)."""
+
+from ..plans.unions import polygon_union_job_on as polygon_union_job
+
+__all__ = ["polygon_union_job"]
