@@ -40,7 +40,7 @@ def point_rect_pairs(
     y: str = "y",
     point_id: str | None = None,
     grid: Grid | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Every (point, rectangle) pair with the point inside the rectangle.
 
@@ -49,14 +49,15 @@ def point_rect_pairs(
     given, rows repeating a point id are copies and each id matches a rectangle once;
     the copies are dropped inside the join's own partitioning, costing no extra shuffle.
     Output columns are the point columns followed by the rectangle columns; the two
-    sides must not share column names.
+    sides must not share column names. ``hot_rows=None`` skips the hot-cell sample (for
+    streaming inputs, where no action may run on the point side).
     """
     spark = points.sparkSession
     rects = _usable_rects(rects, boundary)
     grid = grid or plan_grid(rects)
     pts = point_cells(points.filter(valid_point(x, y)), grid, x, y)
     cells = explode_rect_cells(rects, grid)
-    hot = hot_cells(spark, pts, hot_rows)
+    hot = hot_cells(spark, pts, hot_rows) if hot_rows else []
     salt_by = F.xxhash64(F.col(point_id)) if point_id else F.xxhash64(F.col(x), F.col(y))
     pts, cells = salt_sides(spark, pts, cells, hot, salt_by)
     # Salt is only a key when some cell is hot; a constant key column would hide the
