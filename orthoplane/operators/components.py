@@ -9,21 +9,59 @@ round is a few joins and aggregations; labels are checkpointed to cut the lineag
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, reliable_checkpoint
+
+
+SMALL_EDGE_SET = 200_000
+
+
+def _union_find(batches):
+    frames = list(batches)
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    parent: dict[int, int] = {}
+
+    def find(v: int) -> int:
+        root = v
+        while parent.get(root, root) != root:
+            root = parent[root]
+        while parent.get(v, v) != root:
+            parent[v], v = root, parent[v]
+        return root
+
+    for a, b in zip(pdf["src"].tolist(), pdf["dst"].tolist()):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    ids = list(parent.keys() | set(parent.values()))
+    yield pd.DataFrame({"id": pd.Series(ids, dtype="int64"), "label": pd.Series([find(v) for v in ids], dtype="int64")})
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(id, label)`` for every node of ``nodes(id)`` given undirected ``edges(src, dst)``.
 
-    ``label`` is the smallest id in the node's component.
+    ``label`` is the smallest id in the node's component. When the edge set is small
+    (counted first, at most ``SMALL_EDGE_SET`` edges) one task runs a union-find over the
+    edges; otherwise the distributed rounds below run.
     """
     checkpoint_root(nodes.sparkSession)
+    edges = reliable_checkpoint(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
+    if edges.count() <= SMALL_EDGE_SET:
+        schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.LongType())])
+        # Bounded by the count above: at most SMALL_EDGE_SET edges reach this one task.
+        found = edges.coalesce(1).mapInPandas(_union_find, schema=schema)
+        found = found.select("id", F.col("label").alias("_l"))
+        return nodes.select("id").distinct().join(found, "id", "left").select(
+            "id", F.coalesce("_l", "id").alias("label"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    both = reliable_checkpoint(both.filter(F.col("src") != F.col("dst")).distinct())
+    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
     for _ in range(max_rounds):
         via_edges = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
             F.col("src").alias("id")
@@ -35,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jump = stepped.join(of_label, "label", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
         )
-        new = jump.checkpoint()
+        new = reliable_checkpoint(jump)
         old = labels.select("id", F.col("label").alias("old"))
         changed = new.join(old, "id").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new

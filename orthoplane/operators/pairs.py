@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.geometry import valid_point
-from ..session import checkpoint_root
+from ..session import checkpoint_root, reliable_checkpoint
 
 MAX_OCCUPANCY = 16
 _NEIGHBOURS_IN_PARTITION = 4
@@ -107,7 +107,7 @@ def group_closest_pairs(
         "_g", F.col("p.x").alias("x1"), F.col("p.y").alias("y1"), F.col("p.x").alias("x2"),
         F.col("p.y").alias("y2"), F.lit(0.0).alias("distance"),
     )
-    zero = zero.checkpoint()
+    zero = reliable_checkpoint(zero)
     rest = pts.join(zero.select("_g"), "_g", "left_anti")
 
     # 2. Starting bound per group.
@@ -116,11 +116,10 @@ def group_closest_pairs(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
     ).filter(F.col("n") >= 2)
     diag = F.sqrt((F.col("x1") - F.col("x0")) ** 2 + (F.col("y1") - F.col("y0")) ** 2)
-    params = (
+    params = reliable_checkpoint(
         stats.join(_lag_bounds(rest), "_g", "left")
         .select("_g", F.least(diag, F.coalesce(F.sqrt("lag_d2"), diag)).alias("side"))
         .withColumn("side", F.col("side") * F.lit(_SAFETY))
-        .checkpoint()
     )
 
     # 3. Shrink the bound of crowded groups until every cell is sparse.
@@ -130,10 +129,9 @@ def group_closest_pairs(
         crowded = worst.filter(F.col("m") > MAX_OCCUPANCY)
         k = F.floor(F.sqrt(F.col("m").cast("double") - 1))
         shrink = crowded.select("_g", (F.lit(math.sqrt(2.0) * _SAFETY) / k).alias("f"))
-        updated = (
+        updated = reliable_checkpoint(
             params.join(shrink, "_g", "left")
             .select("_g", (F.col("side") * F.coalesce(F.col("f"), F.lit(1.0))).alias("side"))
-            .checkpoint()
         )
         n_crowded = shrink.count()
         params = updated

@@ -47,3 +47,16 @@ def table_path(table_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, table_dir: str, name: str):
     """Read the Parquet table ``name`` from ``table_dir``."""
     return spark.read.parquet(table_path(table_dir, name))
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` without computing ``df`` twice: an eager checkpoint first counts
+    the rows and then writes them, so the rows are kept in memory (spilling to disk)
+    between the two passes and released once written to the checkpoint folder."""
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint()
+    kept.unpersist()
+    return out
