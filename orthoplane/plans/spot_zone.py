@@ -20,7 +20,7 @@ from ..operators.joins import containment_pairs, count_per_rect, point_rect_pair
 from ..session import read_table
 from ..sources.tables import distinct_spots, first_window, read_boxes, read_windows, read_zones, usable_spots
 
-# DuckDB building blocks shared by the reference SQL below.
+# DuckDB building blocks shared by the SQL statements below.
 _SPOTS_SQL = (
     "SELECT spot_id, any_value(layer) AS layer, any_value(x) AS x, any_value(y) AS y, "
     "any_value(seen_at) AS seen_at FROM spots WHERE isfinite(x) AND isfinite(y) GROUP BY spot_id"
