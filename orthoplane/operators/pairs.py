@@ -128,15 +128,13 @@ def group_closest_pairs(
         worst = occ.groupBy("_g").agg(F.max("m").alias("m"))
         crowded = worst.filter(F.col("m") > MAX_OCCUPANCY)
         k = F.floor(F.sqrt(F.col("m").cast("double") - 1))
-        shrink = crowded.select("_g", (F.lit(math.sqrt(2.0) * _SAFETY) / k).alias("f"))
-        updated = reliable_checkpoint(
+        shrink = reliable_checkpoint(crowded.select("_g", (F.lit(math.sqrt(2.0) * _SAFETY) / k).alias("f")))
+        if shrink.count() == 0:
+            break
+        params = reliable_checkpoint(
             params.join(shrink, "_g", "left")
             .select("_g", (F.col("side") * F.coalesce(F.col("f"), F.lit(1.0))).alias("side"))
         )
-        n_crowded = shrink.count()
-        params = updated
-        if n_crowded == 0:
-            break
 
     # 4. Neighbour-cell self-join.
     home = _cells(rest, params).select("_g", "cx", "cy", "x", "y")
