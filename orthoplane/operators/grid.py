@@ -5,8 +5,8 @@ Giving both sides a grid-cell key lets Catalyst pick a hash or sort-merge join o
 cell, with the exact predicate as a residual filter.
 
 Rectangles go to the cells they cover on one of several levels: level ``L`` has cells of
-side ``base * LEVEL_FACTOR ** L`` and a rectangle takes the lowest level on which it
-covers at most about ``MAX_CELLS`` cells. Points go to one cell on every level in use, so
+side ``base * LEVEL_FACTOR ** L`` and a rectangle takes the lowest level on which its
+longer side spans at most ``MAX_CELLS_PER_AXIS`` cells. Points go to one cell on every level in use, so
 a rectangle and a point it contains always share exactly one cell key and each match is
 produced once, with no deduplication.
 

@@ -11,7 +11,7 @@ not finite; "strictly inside" excludes the boundary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,16 +107,10 @@ def top_zones_by_spots(spark: SparkSession, table_dir: str, k: int = 10) -> Data
     """
     top = zone_spot_counts(spark, table_dir).orderBy(F.desc("spot_count"), F.asc("zone_id")).limit(k)
     # The window below sees at most k rows.
-    rank = F.row_number().over(_ordered_window())
+    rank = F.row_number().over(Window.orderBy(F.desc("spot_count"), F.asc("zone_id")))
     return top.select(rank.cast("int").alias("rank"), "zone_id", "spot_count")
 
 
-def _ordered_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.desc("spot_count"), F.asc("zone_id"))
-
-
 ZONE_LAYER_COUNTS_SQL = f"""
 SELECT zone_id, layer, count(*)::BIGINT AS spot_count FROM ({_SPOT_IN_ZONE_SQL}) p GROUP BY zone_id, layer
 """
