@@ -22,18 +22,33 @@ from ..sources.tables import distinct_spots, first_window
 _LINE_TABLES = ["point_lines", "box_lines", "frame_lines", "piece_lines"]
 
 
+def _set_aside(spark: SparkSession, table_dir: str, tables: list[str], name: str) -> None:
+    """Write the bad lines of ``tables`` with their reasons to a fresh quarantine folder."""
+    parts = [L.quarantine(read_table(spark, table_dir, t), t) for t in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    write_table(out, f"{scratch_dir(spark, name)}/quarantine")
+
+
 def read_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good point lines as typed points (line_id, file_name, line_no, x, y)."""
+    """Good point lines as typed points (line_id, file_name, line_no, x, y); bad lines
+    are written to a quarantine folder with their reasons."""
+    _set_aside(spark, table_dir, ["point_lines"], "read-points")
     return L.read_points(read_table(spark, table_dir, "point_lines"))
 
 
 def read_rects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good box lines as typed rectangles with their original tokens."""
+    """Good box lines as typed rectangles with their original tokens; bad lines are
+    written to a quarantine folder with their reasons."""
+    _set_aside(spark, table_dir, ["box_lines"], "read-rects")
     return L.read_rects(read_table(spark, table_dir, "box_lines"))
 
 
 def read_keyed_rects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good frame and piece lines as keyed rectangles, tagged with their source table."""
+    """Good frame and piece lines as keyed rectangles, tagged with their source table;
+    bad lines of both are written to a quarantine folder with their reasons."""
+    _set_aside(spark, table_dir, ["frame_lines", "piece_lines"], "read-keyed-rects")
     frames = L.read_keyed_rects(read_table(spark, table_dir, "frame_lines"), "frame_lines")
     pieces = L.read_keyed_rects(read_table(spark, table_dir, "piece_lines"), "piece_lines")
     return frames.unionByName(pieces)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.geometry import hour_of, rect_area, ring_of_corners, valid_rect
 from ..operators.joins import containment_pairs, count_per_rect, point_rect_pairs
-from ..session import read_table
+from ..session import read_table, scratch_dir
 from ..sources.tables import distinct_spots, first_window, read_boxes, read_windows, read_zones, usable_spots
 
 # DuckDB building blocks shared by the SQL statements below.
@@ -438,6 +438,8 @@ def write_clean_spots(spots: DataFrame, out_dir: str) -> tuple[str, str]:
 
 
 def clean_spots(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per spot_id with finite coordinates, all columns copied unchanged."""
-    clean, _ = split_spots(read_table(spark, table_dir, "spots"))
-    return clean.select("spot_id", "layer", "x", "y", "seen_at", "landed_at")
+    """One row per spot_id with finite coordinates, all columns copied unchanged; the
+    clean table and the quarantine of unusable spots are written to a fresh folder and
+    the clean table is read back."""
+    clean_path, _ = write_clean_spots(read_table(spark, table_dir, "spots"), scratch_dir(spark, "clean-spots"))
+    return spark.read.parquet(clean_path).select("spot_id", "layer", "x", "y", "seen_at", "landed_at")
