@@ -1,82 +1,94 @@
 """Connected components of a graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts labelled with its own id;
-each round a node takes the smallest label among itself and its neighbours, then the
-label of its label. Labels only decrease and always name a node of the same component,
-so the rounds stop with every node labelled by the smallest id of its component. Each
-round is a few joins and aggregations; labels are checkpointed to cut the lineage.
+Edges are rewritten until every component is a star around its smallest id. Each round
+first contracts runs of edges inside the tasks that hold them, which collapses chains
+without a shuffle, and then links neighbours across tasks: the neighbours above a node
+move to the smallest node next to it, and so do the ones below it (the "large star" and
+"small star" steps). The rounds end when the edges are stars, at any size and for any
+numbering of the nodes. Edges are checkpointed each round to cut the lineage.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..session import checkpoint_root, reliable_checkpoint
+from ..session import reliable_checkpoint
 
+#: Edges contracted together inside a task; bounds the task's memory, not the graph.
+CONTRACT_ROWS = 500_000
 
-SMALL_EDGE_SET = 200_000
 
+def smallest_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of the edges and, for each, the smallest id they connect it to."""
+    ids, at = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    a, b = at[: len(src)], at[len(src) :]
+    root = np.arange(len(ids))
+    while True:
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        if not apart.any():
+            return ids, ids[root]
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while not np.array_equal(up := root[root], root):
+            root = up
 
-def _union_find(batches):
-    frames = list(batches)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    parent: dict[int, int] = {}
 
-    def find(v: int) -> int:
-        root = v
-        while parent.get(root, root) != root:
-            root = parent[root]
-        while parent.get(v, v) != root:
-            parent[v], v = root, parent[v]
-        return root
+def _contract(batches):
+    held: list[pd.DataFrame] = []
 
-    for a, b in zip(pdf["src"].tolist(), pdf["dst"].tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    ids = list(parent.keys() | set(parent.values()))
-    yield pd.DataFrame({"id": pd.Series(ids, dtype="int64"), "label": pd.Series([find(v) for v in ids], dtype="int64")})
+    def stars():
+        edges = pd.concat(held, ignore_index=True)
+        ids, roots = smallest_reachable(edges["src"].to_numpy(), edges["dst"].to_numpy())
+        moved = ids != roots
+        return pd.DataFrame({"src": ids[moved], "dst": roots[moved]})
 
+    for pdf in batches:
+        held.append(pdf)
+        if sum(map(len, held)) >= CONTRACT_ROWS:
+            yield stars()
+            held.clear()
+    if held:
+        yield stars()
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    return reliable_checkpoint(edges.mapInPandas(_contract, schema="src long, dst long"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge down at most, and only nodes without one are centres."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("centre")),
+        F.struct(F.col("dst").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("centre")),
+    )).alias("e")).select("e.*")
+    seen = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("centre").alias("centre"))
+    return seen.filter((F.col("down") > 1) | ((F.col("down") == 1) & (F.col("centre") == 1))).isEmpty()
+
+
+def _linked_to_smallest(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges with ``src > dst``."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    low = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
+    large = both.filter(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    large = large.distinct()
+    below = large.groupBy("src").agg(F.min("dst").alias("low"))
+    small = large.join(below, "src").filter(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+    return small.unionByName(below.select("src", F.col("low").alias("dst"))).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)`` for every node of ``nodes(id)`` given undirected ``edges(src, dst)``.
 
-    ``label`` is the smallest id in the node's component. When the edge set is small
-    (counted first, at most ``SMALL_EDGE_SET`` edges) one task runs a union-find over the
-    edges; otherwise the distributed rounds below run.
+    ``label`` is the smallest id in the node's component. Edges with a null end are
+    ignored; a node without edges is its own component.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = reliable_checkpoint(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
-    if edges.count() <= SMALL_EDGE_SET:
-        schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("label", T.LongType())])
-        # Bounded by the count above: at most SMALL_EDGE_SET edges reach this one task.
-        found = edges.coalesce(1).mapInPandas(_union_find, schema=schema)
-        found = found.select("id", F.col("label").alias("_l"))
-        return nodes.select("id").distinct().join(found, "id", "left").select(
-            "id", F.coalesce("_l", "id").alias("label"))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = reliable_checkpoint(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = reliable_checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        via_edges = both.join(labels.withColumnRenamed("id", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
-            F.col("src").alias("id")
-        ).agg(F.min("nl").alias("nl"))
-        stepped = labels.join(via_edges, "id", "left").select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        # Both sides of the self-join get their own column names, so the condition cannot
-        # resolve to one side.
-        of_label = stepped.select(F.col("id").alias("label"), F.col("label").alias("label2"))
-        jump = stepped.join(of_label, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label")
-        )
-        new = reliable_checkpoint(jump)
-        old = labels.select("id", F.col("label").alias("old"))
-        changed = new.join(old, "id").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    links = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
+    stars = _contracted(links.filter(F.col("src") != F.col("dst")))
+    while not _are_stars(stars):
+        stars = _contracted(_linked_to_smallest(stars))
+    found = stars.select(F.col("src").alias("id"), F.col("dst").alias("_low"))
+    return nodes.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("_low", "id").alias("label"))

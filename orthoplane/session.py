@@ -1,13 +1,12 @@
 """Session helpers: scratch folders for checkpoints and intermediate tables.
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder that every executor can read;
-intermediate tables and reliable checkpoints go below it. Only when it is unset (a local
-session, a test) does this module create a temporary folder and register it.
+intermediate tables and reliable checkpoints go below it. A session with a ``local``
+master may leave it unset and gets a temporary folder; on a cluster that is an error.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -17,11 +16,13 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, creating a local one only when unset."""
+    """The shared checkpoint folder of this session, or a temporary one for a local master."""
     root = spark.conf.get(_CONF_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError(f"set {_CONF_KEY} to a folder that every executor can read")
         root = tempfile.mkdtemp(prefix="orthoplane-")
         spark.conf.set(_CONF_KEY, root)
     # The RDD-level setting backs DataFrame.checkpoint(); keep it in step with the conf.
@@ -32,11 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run of ``name``."""
-    root = checkpoint_root(spark)
-    path = root.rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return checkpoint_root(spark).rstrip("/") + f"/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(table_dir: str, name: str) -> str:
