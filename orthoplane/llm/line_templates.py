@@ -15,21 +15,37 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 
-_SPACE = r"[\x20\x09-\x0D]+"
+#: Bits of the filter for lines that have company in their leaf, and bits in one of its rows.
+_FILTER_BITS, _ROW_BITS = 1 << 24, 1 << 15
 
 
 def _words(line: Column) -> Column:
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "0")).otherwise(line)
-    return F.filter(F.split(masked, _SPACE), lambda w: w != "")
+    """What stands between spaces; a word with a digit counts as any number."""
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "0")).otherwise(line)
+    return F.filter(F.split(masked, " "), lambda w: w != "")
+
+
+def _roughly_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``, and a few others, without shuffling ``rows``.
+
+    The keys are broadcast as a bit each, 2 MB in all; the more keys, the more others pass.
+    """
+    slot = F.pmod(F.col(key), F.lit(_FILTER_BITS))
+    row, at = F.floor(slot / _ROW_BITS), slot % _ROW_BITS
+    bits = keys.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.floor(byte / F.pow(F.lit(2), at % 8)).cast("int") % 2
+    return rows.join(F.broadcast(bits), row == F.col("_row")).filter(bit == 1).drop("_row", "_bits")
 
 
 def _templates(lines: DataFrame, texts: DataFrame, wild_share: float) -> DataFrame:
     """``(line, template)`` for lines in leaves with other lines.
 
     ``lines``: ``(line, leaf, docs)`` hashes of distinct lines and their document counts;
-    ``texts``: ``(line, words)`` with at least one row per distinct line.
+    ``texts``: ``(line, text)`` with at least one row per distinct line.
     """
-    words = texts.join(lines, "line").dropDuplicates(["line"]).select("line", "leaf", "docs", F.posexplode("words").alias("pos", "word"))
+    once = _roughly_in(texts, lines, "line").groupBy("line", "text").agg(F.lit(1))
+    words = once.join(lines, "line").select("line", "leaf", "docs", F.posexplode(_words(F.col("text"))).alias("pos", "word"))
     words = words.select("line", "leaf", "docs", "pos", F.xxhash64("word").alias("word"))
     shared = words.groupBy("leaf", "pos", "word").agg(F.sum("docs").alias("shared"))
     ranked = words.join(shared, ["leaf", "pos", "word"]).groupBy("line", "leaf").agg(
@@ -51,16 +67,16 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     """
     split = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    split = split.select("doc_id", "version", "line_no", F.xxhash64("text").alias("line"), _words(F.col("text")).alias("words"))
-    split = split.filter(F.size("words") > 0)
+    split = split.withColumn("line", F.xxhash64("text"))
     lead = F.slice("words", 1, depth)
-    lines = reliable_checkpoint(split.select("doc_id", "version", "line_no", "line", F.size("words").alias("n"),
+    worded = split.withColumn("words", _words(F.col("text"))).filter(F.size("words") > 0)
+    lines = reliable_checkpoint(worded.select("doc_id", "version", "line_no", "line", F.size("words").alias("n"),
                                              F.xxhash64(F.size("words"), lead).alias("leaf")))
     distinct = lines.groupBy("line", "leaf", "n").agg(F.countDistinct("doc_id").alias("docs"))
     crowded = distinct.groupBy("leaf").count().filter("count > 1").select("leaf")
     varied = distinct.filter((F.col("n") > depth) & (F.floor(F.col("n") * wild_share) > 0)).join(crowded, "leaf", "left_semi")
     varied = reliable_checkpoint(varied.select("line", "leaf", "docs"))
-    templates = _templates(varied, split.select("line", "words"), wild_share)
+    templates = _templates(varied, split.select("line", "text"), wild_share)
     known = distinct.select("line").join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"))
     known = reliable_checkpoint(known)
     placed = lines.join(known, "line")
