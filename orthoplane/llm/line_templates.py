@@ -46,14 +46,15 @@ def _templates(lines: DataFrame, texts: DataFrame, wild_share: float) -> DataFra
     """
     once = _roughly_in(texts, lines, "line").groupBy("line", "text").agg(F.lit(1))
     words = once.join(lines, "line").select("line", "leaf", "docs", F.posexplode(_words(F.col("text"))).alias("pos", "word"))
-    words = words.select("line", "leaf", "docs", "pos", F.xxhash64("word").alias("word"))
-    shared = words.groupBy("leaf", "pos", "word").agg(F.sum("docs").alias("shared"))
-    ranked = words.join(shared, ["leaf", "pos", "word"]).groupBy("line", "leaf").agg(
-        F.array_sort(F.collect_list(F.struct("shared", "pos", "word"))).alias("w"))
+    # A field is a word at its position in a leaf.
+    words = words.select("line", "docs", F.xxhash64("leaf", "pos", "word").alias("field"))
+    shared = words.groupBy("field").agg(F.sum("docs").alias("shared"))
+    ranked = words.select("line", "field").join(shared, "field").groupBy("line").agg(
+        F.array_sort(F.collect_list(F.struct("shared", "field"))).alias("fields"))
     # Lines of one leaf have equally many words, so they have equally many wild ones.
-    wild = F.floor(F.size("w") * wild_share).cast("int")
-    fixed = F.array_sort(F.transform(F.slice("w", wild + 1, F.size("w")), lambda x: F.struct(x["pos"], x["word"])))
-    return ranked.select("line", F.xxhash64("leaf", fixed).alias("template"))
+    wild = F.floor(F.size("fields") * wild_share).cast("int")
+    fixed = F.array_sort(F.transform(F.slice("fields", wild + 1, F.size("fields")), lambda x: x["field"]))
+    return ranked.select("line", F.xxhash64(fixed).alias("template"))
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, min_repeated_words: int = 20) -> DataFrame:
