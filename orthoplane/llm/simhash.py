@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
+from ..session import reliable_checkpoint
 
 _SEED = 42
 #: For each byte, its eight bits spread over the eight bytes of one integer, so that adding
@@ -90,7 +91,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     counts as empty; texts without words share fingerprint 0; a row with a null doc_id
     gets a component but never names one. Repeated rows stay repeated.
     """
-    marked = fingerprints(docs, shingle)
+    marked = reliable_checkpoint(fingerprints(docs, shingle))
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     nodes = classes.select(F.col("fingerprint").alias("id"))
     found = connected_components(nodes, linked_fingerprints(classes.select("fingerprint"), max_distance))
