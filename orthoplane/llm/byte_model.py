@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_dir
 
 #: Text bytes that a block aims at, and the weight of trained counts against a document's own words.
-BLOCK_BYTES, TRAINED_WEIGHT = 8_000_000, 1000.0
+BLOCK_BYTES, TRAINED_WEIGHT = 16_000_000, 1000.0
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -185,7 +185,7 @@ def score_texts(docs: DataFrame, segment: str | None = None) -> DataFrame:
                 words = set().union(*map(tokens_of, texts))
                 yield pd.DataFrame({"segment": name, "block": block, "word": list(words)})
 
-    wanted = dealt.mapInPandas(ask, "segment string, block long, word binary").distinct()
+    wanted = dealt.mapInPandas(ask, "segment string, block long, word binary")
     sizes = vocabulary.select(F.explode("by_segment").alias("segment", "n")).groupBy("segment").agg(F.sum("n").alias("of"), F.count("*").alias("kinds"))
     answers = wanted.join(vocabulary, "word").withColumn("here", F.coalesce(F.try_element_at("by_segment", "segment"), F.lit(0)))
     answers = answers.drop("by_segment").join(sizes, "segment", "left").fillna(0, ["of", "kinds"])
@@ -193,6 +193,7 @@ def score_texts(docs: DataFrame, segment: str | None = None) -> DataFrame:
     def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         if not len(texts):
             return pd.DataFrame(columns=["doc_id", "trains", "n_tokens", "n_known", "base_score", "score"])
+        known = known.drop_duplicates("word", ignore_index=True)  # a task may ask twice
         found = code_lengths(list(texts["text"]), known, total, kinds, trie.value)
         return pd.concat([texts[["doc_id", "trains"]].reset_index(drop=True), found], axis=1)
 
