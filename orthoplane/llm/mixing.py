@@ -66,6 +66,7 @@ def take_by_size(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
 
 def _fit(pdf: pd.DataFrame) -> pd.DataFrame:
     """The plan of one source: its lengths, each with whole copies and documents taken once more."""
+    pdf = pdf.sort_values("size", ignore_index=True)  # the same lengths get the same plan
     sizes, counts = pdf["size"].to_numpy("int64"), pdf["docs"].to_numpy("int64")
     total, target = int((sizes * counts).sum()), float(pdf["target"].iloc[0])
     budget = round(target)
