@@ -60,9 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "farthest-pair":
         file_jobs.farthest_pair_job(spark, lines(args.points), args.out, args.single_file)
     elif args.job == "polygon-union":
-        from .union_job import polygon_union_job
+        from ..plans.unions import polygon_union_job_on
 
-        polygon_union_job(spark, lines(args.rects), args.out, args.single_file)
+        polygon_union_job_on(spark, lines(args.rects), args.out, args.single_file)
     spark.stop()
 
 

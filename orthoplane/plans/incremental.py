@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import count_per_rect
+from ..session import read_if_written
 from ..sources.tables import usable_spots
 
 
 def _committed(spark: SparkSession, store_dir: str) -> list[int]:
-    try:
-        rows = spark.read.parquet(f"{store_dir}/commits").select("load").distinct().collect()
-    except Exception:  # nothing committed yet
-        return []
-    return sorted(r["load"] for r in rows)
+    commits = read_if_written(spark, f"{store_dir}/commits")
+    return sorted(r["load"] for r in commits.select("load").distinct().collect()) if commits else []
 
 
 def latest_zone_counts(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -48,10 +46,8 @@ def merge_zone_counts(spark: SparkSession, new_spots: DataFrame, zones: DataFram
     if loads:
         seen = spark.read.parquet(f"{store_dir}/ids").filter(F.col("load").isin(loads)).select("spot_id")
         spots = spots.join(seen, "spot_id", "left_anti")
-    fresh = spots.dropDuplicates(["spot_id"])
-    fresh.select("spot_id").write.mode("overwrite").parquet(f"{store_dir}/ids/load={load}")
-    fresh_ids = spark.read.parquet(f"{store_dir}/ids/load={load}")
-    counted = fresh.join(fresh_ids, "spot_id", "left_semi")
+    spots.dropDuplicates(["spot_id"]).write.mode("overwrite").parquet(f"{store_dir}/ids/load={load}")
+    counted = spark.read.parquet(f"{store_dir}/ids/load={load}")
     delta = count_per_rect(counted, zones.select("zone_id", "xmin", "ymin", "xmax", "ymax"), "zone_id", count_col="n")
     base = latest_zone_counts(spark, store_dir)
     if base is None:

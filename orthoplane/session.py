@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
@@ -46,6 +47,19 @@ def read_table(spark: SparkSession, table_dir: str, name: str):
     return spark.read.parquet(table_path(table_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None where nothing has been written yet.
+
+    Any other failure to read is an error: taking it for an empty table would lose data.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def reliable_checkpoint(df):
     """``df.checkpoint()`` without computing ``df`` twice: an eager checkpoint first counts
     the rows and then writes them, so the rows are kept in memory (spilling to disk)
