@@ -61,15 +61,19 @@ def _context_vectors(sample: DataFrame, tasks: int = 4) -> np.ndarray:
                 ids = slots.of(text)
                 for at in range(0, len(ids), _BLOCK):
                     part = ids[at : at + _BLOCK]
+                    own, near = index[part], np.zeros((len(part), DIM), "float32")
                     for gap in range(1, WINDOW + 1):
-                        pairs, n = np.unique(np.concatenate([part[:-gap] * SLOTS + part[gap:], part[gap:] * SLOTS + part[:-gap]]), return_counts=True)
-                        np.add.at(sums, pairs // SLOTS, index[pairs % SLOTS] * n[:, None].astype("float32"))
+                        near[:-gap] += own[gap:]
+                        near[gap:] += own[:-gap]
+                    order = part.argsort()
+                    found, first = np.unique(part[order], return_index=True)
+                    sums[found] += np.add.reduceat(near[order], first, axis=0)
         used = np.flatnonzero(sums.any(axis=1))
         yield pd.DataFrame({"slot": used, "vector": [sums[i].tobytes() for i in used]})
 
     sums = np.zeros((SLOTS, DIM), "float32")
     found = sample.repartition(tasks).mapInPandas(run, "slot long, vector binary")
-    for row in found.toLocalIterator():  # SLOTS rows for each task at most
+    for row in found.collect():  # SLOTS rows for each task at most
         sums[row["slot"]] += np.frombuffer(row["vector"], "float32")
     return sums
 
