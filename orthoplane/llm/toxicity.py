@@ -8,8 +8,9 @@ expected severity is the sum of the probabilities of reaching each grade.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -17,17 +18,29 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 from .samples import labelled_sample
 
 _WORDS = re.compile(r"\w+")
 _PREFIXES = (4, 5, 6, 7)
+#: Words whose features in the model a task remembers.
+_KNOWN = 200_000
+
+
+def words_of(text: str | None) -> set[str]:
+    """A text's distinct words in lower case."""
+    return set(_WORDS.findall((text or "").lower()))
+
+
+def features_of(word: str) -> set[int]:
+    """Hashes of a word and of its beginnings."""
+    parts = [word[:n] + "*" for n in _PREFIXES if len(word) > n]
+    return {crc32(part.encode("utf-8", "replace")) for part in (word, *parts)}
 
 
 def features(text: str | None) -> set[int]:
-    """Hashes of a text's distinct lower-case words and of their first letters."""
-    words = set(_WORDS.findall((text or "").lower()))
-    parts = {w[:n] + "*" for w in words for n in _PREFIXES if len(w) > n}
-    return {crc32(w.encode("utf-8", "replace")) for w in words | parts}
+    """The features of all words of a text."""
+    return set().union(*map(features_of, words_of(text)))
 
 
 @dataclass
@@ -41,8 +54,14 @@ class SeverityModel:
         """For each weighted sum, the probability of reaching each grade."""
         return 1 / (1 + np.exp(-np.clip(sums[:, None] - self.thresholds, -50, 50)))
 
-    def sum_of(self, found: set[int]) -> float:
-        return sum(map(self.weights.get, found & self.weights.keys()))
+    def sums(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The weighted sum of each text; words and their beginnings count once in a text."""
+        weighted = self._weighted
+        return np.array([sum(map(self.weights.get, set().union(*map(weighted, words_of(t))))) for t in texts], "float64")
+
+    @cached_property
+    def _weighted(self) -> Callable[[str], tuple[int, ...]]:
+        return lru_cache(_KNOWN)(lambda word: tuple(features_of(word) & self.weights.keys()))
 
 
 def train(rows: np.ndarray, cols: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400, decay: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +104,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 12_000, n_featu
             found = [np.fromiter(features(t), "int64") for t in pdf["text"]]
             yield pd.DataFrame({"doc": [crc32((t or "").encode("utf-8", "replace")) for t in pdf["text"]], "label": pdf["label"], "found": found})
 
-    sample = labelled_sample(docs, labels, rows).mapInPandas(listed, "doc long, label int, found array<long>")
+    sample = reliable_checkpoint(labelled_sample(docs, labels, rows).mapInPandas(listed, "doc long, label int, found array<long>"))
     counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect() if r["label"] in (0, 1)}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
@@ -121,9 +140,10 @@ def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
 
     @F.pandas_udf("toxic_probability double, expected_severity double, severity int")
-    def rate(texts: pd.Series) -> pd.DataFrame:
-        reach = model.reached(np.array([model.sum_of(features(t)) for t in texts], "float64"))
-        each = np.c_[np.ones(len(reach)), reach] - np.c_[reach, np.zeros(len(reach))]
-        return pd.DataFrame({"toxic_probability": reach[:, 0], "expected_severity": reach.sum(axis=1), "severity": each.argmax(axis=1).astype("int32")})
+    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            reach = model.reached(model.sums(texts))
+            each = np.c_[np.ones(len(reach)), reach] - np.c_[reach, np.zeros(len(reach))]
+            yield pd.DataFrame({"toxic_probability": reach[:, 0], "expected_severity": reach.sum(axis=1), "severity": each.argmax(axis=1).astype("int32")})
 
     return docs.select("doc_id", rate("text").alias("r")).select("doc_id", "r.*")
