@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cross-polytope hashing with exact reranking.
 
-Each table rotates unit vectors at random, by sign flips and fast Hadamard transforms, and
-files a vector under the signed axis nearest to it. A query looks under its several
-nearest axes in every table, and whatever lies there is compared exactly. Equal vectors
-are filed once, and axes that many vectors share are searched in parts.
+Each table rotates vectors at random, by sign flips and fast Hadamard transforms, and
+files a vector under the signed axis nearest to its direction. A query looks under its
+several nearest axes in every table, and whatever lies there is compared exactly. So are
+the longest vectors, which can have the largest inner products in any direction; a small
+table is compared as a whole. Equal vectors are filed once, and axes that many vectors
+share are searched in parts.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from ..session import reliable_checkpoint
 
 #: Vectors under one axis that a query is compared with in one step.
 PART_ROWS = 20_000
+#: Queries, and longest vectors, that are compared with each other in one step.
+BLOCK_QUERIES, BLOCK_ROWS = 1_000, 512
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -41,12 +45,8 @@ def nearest_axes(x: np.ndarray, seed: int, count: int) -> np.ndarray:
     return np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")[:, :count]
 
 
-def _filed(vectors: DataFrame, longest: float, width: int, tables: int, probes: int, fill: bool) -> DataFrame:
-    """``(key, vector, table, axis)``, ``probes`` axes in each table for every vector.
-
-    With ``fill`` a last coordinate makes all vectors as long as the longest, so that the
-    nearest direction is the largest inner product.
-    """
+def _filed(vectors: DataFrame, width: int, tables: int, probes: int) -> DataFrame:
+    """``(key, vector, table, axis)``, ``probes`` axes in each table for every vector."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -55,23 +55,23 @@ def _filed(vectors: DataFrame, longest: float, width: int, tables: int, probes:
             x = np.zeros((len(pdf), width))
             for row, v in zip(x, pdf["vector"]):
                 row[: len(v)] = v
-            x /= longest if fill else np.linalg.norm(x, axis=1, keepdims=True)
-            if fill:
-                x[:, -1] = np.sqrt(np.maximum(0, 1 - (x * x).sum(axis=1)))
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
             for table in range(tables):
                 axes = nearest_axes(x, table, probes)
-                yield pd.DataFrame({"key": pdf["key"].repeat(probes), "vector": pdf["vector"].repeat(probes), "table": table, "axis": axes.ravel()})
+                many = axes.shape[1]  # short vectors have few axes
+                yield pd.DataFrame({"key": pdf["key"].repeat(many), "vector": pdf["vector"].repeat(many), "table": table, "axis": axes.ravel()})
 
     return vectors.mapInPandas(run, f"key long, vector {vectors.schema['vector'].dataType.simpleString()}, table int, axis int")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 16) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 16, longest: int = 4096) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of ``vectors`` with the largest
     inner product for each row of ``queries``; both hold ``(vec_id long, embedding)``.
 
     A query's own id is no candidate. Ties go to the smaller vec_id; repeated rows count
     once. Vectors that are null, all zero, or hold null, NaN or infinite numbers take no
-    part. Shorter vectors count as filled up with zeros. ``tables`` and ``probes`` trade
+    part. Shorter vectors count as filled up with zeros. ``tables``, ``probes`` and
+    ``longest``, the number of longest vectors that every query is compared with, trade
     speed for recall; the scores are exact.
     """
     sound = "vec_id IS NOT NULL AND forall(vector, v -> v IS NOT NULL AND abs(v) < double('inf')) AND exists(vector, v -> v <> 0)"
@@ -81,18 +81,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
     order = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     distinct = rows.withColumn("n", order).filter(F.col("n") <= k + 1).groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     distinct = reliable_checkpoint(distinct.select(F.col("ids")[0].alias("key"), "vector", "ids"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v))
-    longest, size = distinct.agg(F.max(length), F.max(F.size("vector"))).first()
-    unique = asked.groupBy("vector").agg(F.min("vec_id").alias("key"))
-    width = 1 << (size or 1).bit_length()
-    filed = _filed(distinct.select("key", "vector"), longest or 1.0, width, tables, 1, True)
-    looked = _filed(unique.select("key", "vector"), 1.0, width, tables, probes, False)
+    unique = asked.groupBy("vector").agg(F.min("vec_id").alias("key")).select("key", "vector")
+    n_queries, query_size = unique.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size = max(distinct.agg(F.max(F.size("vector"))).first()[0] or 1, query_size or 1)
+    width = 1 << (size - 1).bit_length()
+    filed = _filed(distinct.select("key", "vector"), width, tables, 1)
+    looked = _filed(unique, width, tables, probes)
 
     parts = filed.groupBy("table", "axis").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
     parts = F.broadcast(reliable_checkpoint(parts))  # tables x 2 width rows at most
     filed = filed.join(parts, ["table", "axis"]).withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     looked = looked.join(parts, ["table", "axis"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
+    longest = max(longest, 1)
+    blocks, cuts = -(-n_queries // BLOCK_QUERIES) or 1, -(-longest // BLOCK_ROWS)
+    among = lambda n: F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    squared = F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v)
+    top = distinct.select("key", "vector").orderBy(squared.desc(), "key").limit(longest)
+    cell = ["key", "vector", F.lit(-1).alias("table")]
+    filed = filed.select("key", "vector", "table", "axis", "part").union(top.select(*cell, each(blocks).alias("axis"), among(cuts).alias("part")))
+    looked = looked.select("key", "vector", "table", "axis", "part").union(unique.select(*cell, among(blocks).alias("axis"), each(cuts).alias("part")))
+
     def best(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(x):
             return pd.DataFrame({"query": [], "key": [], "score": []})

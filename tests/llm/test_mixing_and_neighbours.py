@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orthoplane.llm import mixing, neighbours
@@ -43,3 +44,18 @@ def test_neighbours_find_nine_in_ten_and_order_ties(spark):
         assert np.allclose(got["score"], scores[got["vec_id"]]) and len(got) == 10
         hits += len(set(best) & set(got["vec_id"]))
     assert hits >= 0.9 * len(found) and found["query_id"].nunique() == 30
+
+
+@pytest.mark.parametrize("rows, longest", [(600, 30)])
+def test_neighbours_of_few_vectors_and_of_unequal_lengths(spark, rows, longest):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(rows, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[::40] *= 10
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.filter("vec_id % 7 = 0"), longest=longest).toPandas()
+    queries = range(0, rows, 7)
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(queries, 20)
+    best = {q: [i for i in np.argsort(-(x @ x[q])) if i != q][:20] for q in queries}
+    hits = sum(len(set(best[q]) & set(got["vec_id"])) for q, got in found.groupby("query_id"))
+    assert hits >= 0.95 * len(found)
