@@ -93,7 +93,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
     filed = filed.join(parts, ["table", "axis"]).withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
     looked = looked.join(parts, ["table", "axis"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
-    longest = max(longest, 1)
+    # The longest vectors, k + 1 at least, so that no query is left with fewer than k.
+    longest = max(longest, k + 1)
     blocks, cuts = -(-n_queries // BLOCK_QUERIES) or 1, -(-longest // BLOCK_ROWS)
     among = lambda n: F.pmod(F.xxhash64("key"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -46,7 +46,7 @@ def test_neighbours_find_nine_in_ten_and_order_ties(spark):
     assert hits >= 0.9 * len(found) and found["query_id"].nunique() == 30
 
 
-@pytest.mark.parametrize("rows, longest", [(600, 30)])
+@pytest.mark.parametrize("rows, longest", [(21, 4096), (600, 30)])
 def test_neighbours_of_few_vectors_and_of_unequal_lengths(spark, rows, longest):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(rows, 16))
