@@ -1,11 +1,11 @@
 """Lines that recur across documents, found as log templates.
 
 Lines go down a tree of fixed depth: by their number of words, then by their leading words,
-where words with digits share one branch. Within a leaf the words that fewest lines share
-at their position are the variable fields; a fixed part of each line, its least shared
-words, becomes wild. Lines with the same template are one line with other values filled
-in. A template that recurs across documents stays in the first one and is dropped from
-the others.
+where words with digits share one branch. Within a leaf, lines that agree at most positions
+are one template with other values filled in. To find them, the words of a line are cut into
+one band more than words may vary, so that two such lines have a band in common, and each
+line is compared with the first line of each of its bands. A template that recurs across
+documents stays in the first one and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -38,29 +38,40 @@ def _roughly_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bits), row == F.col("_row")).filter(bit == 1).drop("_row", "_bits")
 
 
-def _templates(lines: DataFrame, texts: DataFrame, wild_share: float) -> DataFrame:
-    """``(line, template)`` for lines in leaves with other lines.
+def _templates(lines: DataFrame, texts: DataFrame, depth: int, wild_share: float) -> DataFrame:
+    """``(line, template)`` for lines that agree with another line of their leaf.
 
-    ``lines``: ``(line, leaf, docs)`` hashes of distinct lines and their document counts;
+    ``lines``: ``(line, leaf)`` hashes of distinct lines with more than ``depth`` words;
     ``texts``: ``(line, text)`` with at least one row per distinct line.
     """
     once = _roughly_in(texts, lines, "line").groupBy("line", "text").agg(F.lit(1))
-    words = once.join(lines, "line").select("line", "leaf", "docs", F.posexplode(_words(F.col("text"))).alias("pos", "word"))
-    # A field is a word at its position in a leaf.
-    words = words.select("line", "docs", F.xxhash64("leaf", "pos", "word").alias("field"))
-    shared = words.groupBy("field").agg(F.sum("docs").alias("shared"))
-    ranked = words.select("line", "field").join(shared, "field").groupBy("line").agg(
-        F.array_sort(F.collect_list(F.struct("shared", "field"))).alias("fields"))
-    # Lines of one leaf have equally many words, so they have equally many wild ones.
-    wild = F.floor(F.size("fields") * wild_share).cast("int")
-    fixed = F.array_sort(F.transform(F.slice("fields", wild + 1, F.size("fields")), lambda x: x["field"]))
-    return ranked.select("line", F.xxhash64(fixed).alias("template"))
+    hashes = F.transform(_words(F.col("text")), lambda w: F.hash(w))
+    worded = reliable_checkpoint(once.join(lines, "line").select("line", "leaf", hashes.alias("words")))
+    size = F.size("words")
+    wild = F.floor(size * wild_share).cast("int")
+    start = lambda band: (depth + F.floor(band * (size - depth) / (wild + 1))).cast("int")
+    band = lambda i: F.xxhash64("leaf", i, F.slice("words", start(i) + 1, start(i + 1) - start(i)))
+    banded = worded.select("line", F.explode(F.transform(F.sequence(F.lit(0), wild), band)).alias("band"))
+    first = banded.groupBy("band").agg(F.min("line").alias("first"), F.count("*").alias("n")).filter("n > 1").select("band", "first")
+    pairs = banded.join(first, "band").filter("line <> first").select("line", "first").distinct()
+    other = worded.select(F.col("line").alias("first"), F.col("words").alias("others"))
+    differing = F.size(F.filter(F.zip_with("words", "others", lambda a, b: a != b), lambda x: x))
+    alike = pairs.join(worded, "line").join(other, "first").filter(differing <= wild)
+    links = reliable_checkpoint(alike.groupBy("line").agg(F.min("first").alias("template")))
+    # Each link leads to a smaller hash; every round halves the way to the end of the chain.
+    while True:
+        ahead = links.select(F.col("line").alias("template"), F.col("template").alias("next"))
+        ahead = links.join(ahead, "template", "left")
+        links = reliable_checkpoint(ahead.select("line", F.coalesce("next", "template").alias("template"), F.col("next").isNotNull().alias("moved")))
+        if links.filter("moved").isEmpty():
+            return links.select("line", "template")
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, min_repeated_words: int = 20) -> DataFrame:
     """``(doc_id, version, line_no, dropped)`` for every line with words of ``docs(doc_id, text)``.
 
-    ``depth`` leading words lead to a leaf, and ``wild_share`` of a line's words may vary.
+    ``depth`` leading words lead to a leaf, and ``wild_share`` of a line's words may vary
+    from one line of a template to the next.
     A template recurs when the words that it repeats, its length times the documents
     after the first, reach ``min_repeated_words``: a long line once, a single word only
     where it is common. ``version`` is a hash of the text and tells apart rows that share
@@ -73,12 +84,12 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     worded = split.withColumn("words", _words(F.col("text"))).filter(F.size("words") > 0)
     lines = reliable_checkpoint(worded.select("doc_id", "version", "line_no", "line", F.size("words").alias("n"),
                                              F.xxhash64(F.size("words"), lead).alias("leaf")))
-    distinct = lines.groupBy("line", "leaf", "n").agg(F.countDistinct("doc_id").alias("docs"))
+    distinct = lines.select("line", "leaf", "n").distinct()
     crowded = distinct.groupBy("leaf").count().filter("count > 1").select("leaf")
-    varied = distinct.filter((F.col("n") > depth) & (F.floor(F.col("n") * wild_share) > 0)).join(crowded, "leaf", "left_semi")
-    varied = reliable_checkpoint(varied.select("line", "leaf", "docs"))
-    templates = _templates(varied, split.select("line", "text"), wild_share)
-    known = distinct.select("line").join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"))
+    varied = distinct.filter(F.col("n") > depth).join(crowded, "leaf", "left_semi")
+    varied = reliable_checkpoint(varied.select("line", "leaf"))
+    templates = _templates(varied, split.select("line", "text"), depth, wild_share)
+    known = distinct.join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"))
     known = reliable_checkpoint(known)
     placed = lines.join(known, "line")
     spread = placed.groupBy("template").agg(F.countDistinct("doc_id").alias("docs"), F.min("doc_id").alias("first"), F.max("n").alias("n"))

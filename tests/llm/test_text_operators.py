@@ -109,6 +109,22 @@ def test_recurring_lines_stay_in_the_first_document(spark):
     assert found == {**dict(enumerate(texts)), 1: "own bert", 2: "own carl", None: "no id"}
 
 
+def lines_dropped(spark, texts):
+    found = line_templates.drop_recurring_lines(documents(spark, texts)).filter("doc_id IS NOT NULL")
+    return [r.lines_dropped for r in found.orderBy("doc_id").collect()]
+
+
+def test_lines_with_words_changed_at_different_places_recur(spark):
+    rng = np.random.default_rng(3)
+    texts = []
+    for i in range(60):
+        words = [f"word{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(60)]
+        for at in rng.choice(np.arange(4, 60), 3, replace=False):
+            words[at] = "other" + "".join(chr(97 + int(c)) for c in f"{i:02d}{at:02d}")
+        texts.append(" ".join(words))
+    assert lines_dropped(spark, texts) == [0] + [1] * 59
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"made up key"
     assert sorted(pseudonyms.permute(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
