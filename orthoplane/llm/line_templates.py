@@ -71,7 +71,7 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     """``(doc_id, version, line_no, dropped)`` for every line with words of ``docs(doc_id, text)``.
 
     ``depth`` leading words lead to a leaf, and ``wild_share`` of a line's words may vary
-    from one line of a template to the next.
+    from one line of a template to the next. Of shorter lines only the numbers may vary.
     A template recurs when the words that it repeats, its length times the documents
     after the first, reach ``min_repeated_words``: a long line once, a single word only
     where it is common. ``version`` is a hash of the text and tells apart rows that share
@@ -89,7 +89,9 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     varied = distinct.filter(F.col("n") > depth).join(crowded, "leaf", "left_semi")
     varied = reliable_checkpoint(varied.select("line", "leaf"))
     templates = _templates(varied, split.select("line", "text"), depth, wild_share)
-    known = distinct.join(templates, "line", "left").select("line", F.coalesce("template", "line").alias("template"))
+    # The leaf of a line of up to ``depth`` words is a hash of all its words.
+    alone = F.when(F.col("n") <= depth, F.col("leaf")).otherwise(F.col("line"))
+    known = distinct.join(templates, "line", "left").select("line", F.coalesce("template", alone).alias("template"))
     known = reliable_checkpoint(known)
     placed = lines.join(known, "line")
     spread = placed.groupBy("template").agg(F.countDistinct("doc_id").alias("docs"), F.min("doc_id").alias("first"), F.max("n").alias("n"))

@@ -125,6 +125,10 @@ def test_lines_with_words_changed_at_different_places_recur(spark):
     assert lines_dropped(spark, texts) == [0] + [1] * 59
 
 
+def test_short_lines_recur_with_other_numbers(spark):
+    assert lines_dropped(spark, [f"Page {i} of 80" for i in range(8)]) == [0] + [1] * 7
+
+
 def test_pseudonyms_keep_format_and_links():
     key = b"made up key"
     assert sorted(pseudonyms.permute(i, 1000, key, "x") for i in range(1000)) == list(range(1000))
