@@ -67,14 +67,14 @@ def _templates(lines: DataFrame, texts: DataFrame, depth: int, wild_share: float
             return links.select("line", "template")
 
 
-def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, min_repeated_words: int = 20) -> DataFrame:
+def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, min_repeated_words: int = 20, long_line: int = 8) -> DataFrame:
     """``(doc_id, version, line_no, dropped)`` for every line with words of ``docs(doc_id, text)``.
 
     ``depth`` leading words lead to a leaf, and ``wild_share`` of a line's words may vary
     from one line of a template to the next. Of shorter lines only the numbers may vary.
-    A template recurs when the words that it repeats, its length times the documents
-    after the first, reach ``min_repeated_words``: a long line once, a single word only
-    where it is common. ``version`` is a hash of the text and tells apart rows that share
+    A template of ``long_line`` words or more recurs with its second document. A shorter
+    one does when the words that it repeats, its length times the documents after the
+    first, reach ``min_repeated_words``: a single word only where it is common. ``version`` is a hash of the text and tells apart rows that share
     an id. Rows without an id or a text have no lines here.
     """
     split = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select(
@@ -95,7 +95,8 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     known = reliable_checkpoint(known)
     placed = lines.join(known, "line")
     spread = placed.groupBy("template").agg(F.countDistinct("doc_id").alias("docs"), F.min("doc_id").alias("first"), F.max("n").alias("n"))
-    recurring = spread.filter((F.col("docs") > 1) & ((F.col("docs") - 1) * F.col("n") >= min_repeated_words)).select("template", "first")
+    enough = (F.col("n") >= long_line) | ((F.col("docs") - 1) * F.col("n") >= min_repeated_words)
+    recurring = spread.filter((F.col("docs") > 1) & enough).select("template", "first")
     marked = placed.join(recurring, "template", "left")
     return marked.select("doc_id", "version", "line_no", F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False)).alias("dropped"))
 

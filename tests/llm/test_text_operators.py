@@ -125,6 +125,11 @@ def test_lines_with_words_changed_at_different_places_recur(spark):
     assert lines_dropped(spark, texts) == [0] + [1] * 59
 
 
+def test_lines_of_eight_words_recur_at_once(spark):
+    texts = ["all rights to this text are with us", "seven words are too few for this"]
+    assert lines_dropped(spark, ["\n".join(texts)] * 2) == [0, 1]
+
+
 def test_short_lines_recur_with_other_numbers(spark):
     assert lines_dropped(spark, [f"Page {i} of 80" for i in range(8)]) == [0] + [1] * 7
 
