@@ -76,16 +76,27 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
+    """Year first, else day first, else month first; the pseudonym has the same order.
+
+    Where day or month has one digit, neither is filled up with a zero.
+    """
     a, mark, b, _, c = re.fullmatch(r"(\d+)([-./])(\d+)([-./])(\d+)", text).groups()
-    year, month, day = (a, b, c) if len(a) == 4 else (c, b, a)
-    try:
-        days = (date(int(year), int(month), int(day)) - _FIRST).days
-    except ValueError:
-        return None
-    if not 0 <= days <= (_LAST - _FIRST).days:
-        return None
-    new = _FIRST + timedelta(permute(days, (_LAST - _FIRST).days + 1, key, "date"))
-    return new.strftime(f"%Y{mark}%m{mark}%d" if len(a) == 4 else f"%d{mark}%m{mark}%Y")
+    for order, parts in (("ymd", (a, b, c)),) if len(a) == 4 else (("dmy", (c, b, a)), ("mdy", (c, a, b))):
+        try:
+            days = (date(*map(int, parts)) - _FIRST).days
+        except ValueError:
+            continue
+        if not 0 <= days <= (_LAST - _FIRST).days:
+            return None
+        while True:
+            days = permute(days, (_LAST - _FIRST).days + 1, key, "date")
+            new = _FIRST + timedelta(days)
+            if order != "mdy" or new.day > 12:  # else it would read as another date, day first
+                break
+        filled = 1 if 1 in (len(a), len(b), len(c)) else 2
+        made = {"y": f"{new.year}", "m": f"{new.month:0{filled}d}", "d": f"{new.day:0{filled}d}"}
+        return mark.join(made[part] for part in order)
+    return None
 
 
 def _signs(text: str, key: bytes, kind: str) -> str:
@@ -118,10 +129,10 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"[A-Za-z0-9][\w.%+-]*@[\w-]+(?:\.[\w-]+)+", _mail),
     "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _secret),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    "date": (r"(?<![\d./-])(?:\d{4}(?P<s>[-./])\d{2}(?P=s)\d{2}|\d{2}(?P<t>[-./])\d{2}(?P=t)\d{4})(?![./-]?\d)", _date),
+    "date": (r"(?<![\d./-])(?:\d{4}(?P<s>[-./])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<t>[-./])\d{1,2}(?P=t)\d{4})(?![./-]?\d)", _date),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)", _social),
-    "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)", _phone),
-    "card": (r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)", _card),
+    "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])[2-9]\d{2}(?P<u>[ .-])[2-9]\d{2}(?P=u)\d{4}(?![.-]?\d)", _phone),
+    "card": (r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)", _card),
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
 

@@ -148,6 +148,18 @@ def test_pseudonyms_keep_format_and_links():
     assert [pseudonyms.pseudonymise(t, key) for t in (None, "", "plain")] == [(None, []), ("", []), ("plain", [])]
 
 
+@pytest.mark.parametrize("text, kind", [
+    ("03/25/1990", "date"), ("3/5/1990", "date"), ("1990-3-5", "date"), ("521-555-6210", "phone"), ("521.555.6210", "phone"), ("3782-822463-10005", "card")])
+def test_pseudonyms_of_other_common_forms(text, kind):
+    """The numbers are made up or published for tests."""
+    new, spans = pseudonyms.pseudonymise(f"see {text}.", b"made up key")
+    assert [s[0] for s in spans] == [kind] and text not in new
+    assert re.sub(r"\d+", "", new) == re.sub(r"\d+", "", f"see {text}.")
+    if text == "03/25/1990":
+        month, day, _ = map(int, new[4:-1].split("/"))
+        assert month <= 12 < day
+
+
 def test_byte_distributions_sum_to_one():
     grams, starts = byte_model.grams_of([b"abc", b"", b"abd"])
     assert starts.tolist() == [0, 4, 5] and len(grams) == 9
