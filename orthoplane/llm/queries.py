@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table, table_path
-from . import byte_model, exact_dedup, line_templates, mixing, neighbours, pieces, pseudonyms, quality, simhash, toxicity
+from . import byte_model, exact_dedup, filter_audit, line_templates, mixing, neighbours, pieces, pseudonyms, quality, simhash, superminhash, toxicity
 from .samples import fold
 
 
@@ -83,3 +83,14 @@ def pseudonymised_documents(spark: SparkSession, table_dir: str, key: str = "ort
     """Every document with its personal data under pseudonyms. Keep the key of real data secret."""
     made = pseudonyms.with_pseudonyms(read_table(spark, table_dir, "documents"), key)
     return made.select("doc_id", "text", F.size("spans").alias("replaced"), "spans")
+
+
+def filter_interactions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What five text filters remove from each language, step by step in every order."""
+    marked = filter_audit.marked_documents(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "labels"))
+    return filter_audit.audit(filter_audit.posting_lists(marked))
+
+
+def similar_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's number of distinct 4-word shingles and its group of similar documents."""
+    return superminhash.near_duplicates(read_table(spark, table_dir, "documents"))
