@@ -4,35 +4,38 @@ Every shingle deals the slots of a signature out in an order of its own, and a s
 the smallest rank, with a random fraction, that any shingle of the text gives it. As one
 shingle never takes a rank twice, signatures estimate similarity with less variance than
 independent hashes do, and as later ranks are larger, a text is done as soon as every slot
-is taken at an earlier one. Texts whose signatures agree in a band are candidates; links
-between them are confirmed on the full sets, and linked texts form groups.
+is taken at an earlier one. Texts that meet in a band of their signatures and agree in most
+slots are likely links. Chains of likely links make clusters, and within a cluster links are
+confirmed on the full sets. Both steps look for chains and not for all pairs: a text that is
+reached once is not compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from ..session import reliable_checkpoint
+from .batches import by_length, whole_groups
 from .line_templates import _roughly_in
 
 #: Two texts of similarity 0.8 share none of the bands in one of 20 million cases.
 BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 #: Agreeing slots below which texts count as no candidates. A pair of similarity 0.8 agrees in
-#: 102, and in fewer than 72 in less than one of a billion cases.
-MIN_AGREEING = 72
+#: 102, and in fewer than 76 in one of 30 million cases.
+MIN_AGREEING = 76
 #: Shingles whose ranks are drawn at a time, and words that a task remembers.
 _BLOCK, _KNOWN = 1 << 15, 200_000
-#: Texts outside a band's main group, and texts of the band, that one task compares.
-_ASKING, _ASKED = 500, 20_000
+#: Texts of a band, and shingles of a cluster, that one block holds; two blocks meet in a task.
+_BAND_ROWS, _CLUSTER_SHINGLES = 10_000, 1_000_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], "uint64")
 
 
@@ -103,7 +106,7 @@ def sketches(docs: DataFrame, shingle: int = 4) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        for pdf in batches:
+        for pdf in by_length(batches):
             sets = [shingle_set(t, hashes, shingle) for t in pdf["text"]]
             minima = signatures(sets)
             keys = np.zeros((len(sets), BANDS), "uint64") + np.arange(BANDS, dtype="uint64")
@@ -124,61 +127,90 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs ``(src, dst)`` of set ids whose full sets are similar enough."""
+def chained(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whichever of ``n`` rows are connected by chains of near rows.
 
-    @F.pandas_udf("set_id long, shingles array<long>")
-    def sets(texts: pd.Series) -> pd.DataFrame:
-        hashes = WordHashes()
-        found = [shingle_set(t, hashes, shingle) for t in texts]
-        return pd.DataFrame({"set_id": list(map(_set_id, found)), "shingles": [s.view("int64") for s in found]})
-
-    asked = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct()
-    wanted = reliable_checkpoint(classes.join(asked, "set_id").select("set_id", F.col("first").alias("doc_id")))
-    slim = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("_at"))
-    near = _roughly_in(slim, wanted.select(F.xxhash64("doc_id").alias("_at")), "_at")
-    read = near.select("doc_id", sets("text").alias("s")).select("doc_id", "s.*")
-    known = reliable_checkpoint(wanted.join(read, ["doc_id", "set_id"]).select("set_id", "shingles").dropDuplicates(["set_id"]))
-    side = lambda key, name: known.select(F.col("set_id").alias(key), F.col("shingles").alias(name))
-    both = pairs.join(side("src", "a"), "src").join(side("dst", "b"), "dst")
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.filter(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("src", "dst")
-
-
-def _across(banded: DataFrame, labels: DataFrame, slots: DataFrame, most: int) -> DataFrame:
-    """``(src, dst, more)``: likely links between texts of a band that are in different groups.
-
-    A text gives its ``most`` likeliest partners; ``more`` marks those that had others.
-    The texts outside a band's largest group are compared with all of the band, in blocks.
+    ``near(i, rows)`` tells which of ``rows`` are near row ``i``.
+    """
+    links, left = [], np.arange(n)
+    while len(left) > 1:
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            i = reached.pop()
+            hit = near(i, left)
+            reached += (found := left[hit].tolist())
+            links += [(i, j) for j in found]
+            left = left[~hit]
+    return links
+
+
+def _in_blocks(rows: DataFrame, key: str, size: Column, most: int) -> DataFrame:
+    """``(set_id, cell)``, so that any two rows of a ``key`` meet in a cell of two blocks.
+
+    A block has rows of a total ``size`` of about ``most``; a key within that has one cell.
     """
-    placed = banded.join(labels, "set_id")
-    groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-    open_bands = groups.groupBy("band").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups"), F.sum("n").alias("total"),
-        (F.sum("n") - F.max("n")).alias("others")).filter("groups > 1")
-    parts, blocks = F.ceil(F.col("total") / _ASKED).cast("int"), F.ceil(F.col("others") / _ASKING).cast("int")
-    open_bands = reliable_checkpoint(open_bands.select("band", "main", parts.alias("parts"), blocks.alias("blocks")))
-    held = placed.join(open_bands, "band").join(slots, "set_id")
-    among, each = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["band", "set_id", "label", "slots"]
-    asking = held.filter("label <> main").select(*columns, among("blocks").alias("block"), each("parts").alias("part"), F.lit(True).alias("asks"))
-    asked = held.select(*columns, each("blocks").alias("block"), among("parts").alias("part"), F.lit(False).alias("asks"))
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        asks = pdf["asks"].to_numpy()
-        ids, label = pdf["set_id"].to_numpy("int64"), pdf["label"].to_numpy("int64")
-        minima = np.frombuffer(b"".join(pdf["slots"]), "uint8").reshape(len(pdf), SLOTS)
-        out = []
-        for i in np.flatnonzero(asks):
-            alike = (minima[~asks] == minima[i]).sum(axis=1)
-            likely = np.flatnonzero((alike >= MIN_AGREEING) & (label[~asks] != label[i]))
-            best = likely[np.argsort(-alike[likely], kind="stable")[:most]]
-            out += [(min(ids[i], j), max(ids[i], j), len(likely) > most) for j in ids[~asks][best]]
-        return pd.DataFrame(out, columns=["src", "dst", "more"])
-
-    cells = asking.unionByName(asked).groupBy("band", "block", "part")
-    found = cells.applyInPandas(compare, "src long, dst long, more boolean")
-    return found.groupBy("src", "dst").agg(F.max("more").alias("more"))
+    blocks = reliable_checkpoint(rows.groupBy(key).agg(F.ceil(F.sum(size) / most).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    held = rows.join(blocks, key).withColumn("block", block)
+    held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
+    return held.select("set_id", cell.alias("cell"))
+
+
+def _linked(cells: DataFrame, values: DataFrame, nearness: Callable[[pd.Series], Callable]) -> DataFrame:
+    """``(src, dst)``: chained rows of each of ``cells(set_id, cell)``, near by ``nearness``
+    of what ``values(set_id, value)`` has for them."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in whole_groups(batches, "cell"):
+            ids, values, links = pdf["set_id"].to_numpy("int64"), pdf["value"], []
+            ends = [*(np.flatnonzero(np.diff(pdf["cell"].to_numpy("int64"))) + 1), len(pdf)]
+            for start, stop in zip([0, *ends], ends):
+                if stop - start > 1:
+                    links += [(ids[start + i], ids[start + j]) for i, j in chained(stop - start, nearness(values.iloc[start:stop]))]
+            yield pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
+
+    held = cells.join(values, "set_id").repartition("cell").sortWithinPartitions("cell")
+    return held.mapInPandas(run, "src long, dst long")
+
+
+def _agreeing(slots: pd.Series):
+    minima = np.frombuffer(b"".join(slots), "uint8").reshape(len(slots), SLOTS)
+    return lambda i, rows: (minima[rows] == minima[i]).sum(axis=1) >= MIN_AGREEING
+
+
+def _similar(percent: int):
+    def of(shingles: pd.Series):
+        sizes = shingles.str.len().to_numpy("int64") // 8
+        names, codes = np.unique(np.frombuffer(b"".join(shingles), "int64"), return_inverse=True)
+        ends, held = np.cumsum(sizes), np.zeros(len(names), "int32")
+
+        def near(i: int, rows: np.ndarray) -> np.ndarray:
+            own = codes[ends[i] - sizes[i] : ends[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[codes], ends - sizes)[rows]
+            held[own] = 0
+            return 100 * shared >= percent * (sizes[i] + sizes[rows] - shared)
+
+        return near
+
+    return of
+
+
+def _shingles_of(wanted: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """``(set_id, label, n_shingles, shingles binary)`` of ``wanted(set_id, label, doc_id, n_shingles)``."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for pdf in by_length(batches):
+            found = [shingle_set(t, hashes, shingle) for t in pdf["text"]]
+            yield pd.DataFrame({"doc_id": pdf["doc_id"], "set_id": list(map(_set_id, found)), "shingles": [s.tobytes() for s in found]})
+
+    slim = docs.filter("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("_at"))
+    near = _roughly_in(slim, wanted.select(F.xxhash64("doc_id").alias("_at")), "_at").select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    read = near.mapInPandas(sets, "doc_id string, set_id long, shingles binary")
+    found = wanted.withColumn("doc_id", F.col("doc_id").cast("string")).join(read, ["doc_id", "set_id"])
+    return found.select("set_id", "label", "n_shingles", "shingles").dropDuplicates(["set_id"])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -193,30 +225,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, percent: int = 80) -> Dat
     marked = reliable_checkpoint(sketches(docs, shingle))
     sets = marked.filter("doc_id IS NOT NULL AND set_id IS NOT NULL")
     classes = reliable_checkpoint(sets.groupBy("set_id").agg(
-        F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"), F.any_value("slots").alias("slots")))
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"), F.any_value("slots").alias("slots")))
     nodes = classes.select(F.col("set_id").alias("id"))
-
-    # Only bands with company matter from here on.
     banded = classes.select("set_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    shared = reliable_checkpoint(shared.select("band", "hub"))
-    banded = reliable_checkpoint(banded.join(shared, "band"))
-    # First every text asks the one it meets most often among the first of its bands. ...
-    met = banded.filter("set_id <> hub").groupBy("set_id", "hub").agg(F.count("*").alias("n"))
-    hubs = met.groupBy(F.col("set_id").alias("dst")).agg(F.max_by("hub", F.struct("n", "hub")).alias("src"))
-    links = reliable_checkpoint(_confirmed(reliable_checkpoint(hubs), docs, classes, shingle, percent))
-    # ... Then likely links between different groups are tried, until none is left out.
-    banded, slots, most = banded.select("set_id", "band"), classes.select("set_id", "slots"), 8
-    while True:
-        labels = reliable_checkpoint(connected_components(nodes, links).select(F.col("id").alias("set_id"), "label"))
-        tried = reliable_checkpoint(_across(banded, labels, slots, most))
-        if tried.isEmpty():
-            break
-        new = reliable_checkpoint(_confirmed(tried.select("src", "dst"), docs, classes, shingle, percent))
-        links, most = links.unionByName(new), most * 8
-        if tried.filter("more").isEmpty():
-            labels = connected_components(nodes, links).select(F.col("id").alias("set_id"), "label")
-            break
+    likely = _linked(_in_blocks(banded, "band", F.lit(1), _BAND_ROWS), classes.select("set_id", F.col("slots").alias("value")), _agreeing)
+    clusters = connected_components(nodes, likely).select(F.col("id").alias("set_id"), "label")
+    shared = clusters.groupBy("label").count().filter("count > 1").select("label")
+    wanted = clusters.join(shared, "label").join(classes.select("set_id", "n_shingles", F.col("first").alias("doc_id")), "set_id")
+    texts = reliable_checkpoint(_shingles_of(reliable_checkpoint(wanted), docs, shingle))
+    links = _linked(_in_blocks(texts, "label", F.col("n_shingles"), _CLUSTER_SHINGLES), texts.select("set_id", F.col("shingles").alias("value")), _similar(percent))
+    labels = connected_components(nodes, links).select(F.col("id").alias("set_id"), "label")
+
     placed = classes.select("set_id", "first").join(labels, "set_id")
     named = placed.join(placed.groupBy("label").agg(F.min("first").alias("component_id")), "label").select("set_id", "component_id")
     out = marked.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
