@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from .batches import by_length
+
 MARKER = "▁"
 _CHUNK = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 #: Distinct chunks that a task keeps before it starts its table anew.
-TABLE_ROWS = 500_000
+TABLE_ROWS = 100_000
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
@@ -77,7 +79,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
         processor = SentencePieceProcessor(model_proto=model)
         table = ChunkTable(processor)
         begin, end = (np.array([i], "<u4").tobytes() for i in (processor.bos_id(), processor.eos_id()))
-        for pdf in batches:
+        for pdf in by_length(batches):
             ids = [begin + encode_packed(table, t or "") + end for t in pdf["text"]]
             decoded = [processor.decode(np.frombuffer(x, "<u4").tolist()) for x in ids]
             yield pd.DataFrame({"doc_id": pdf["doc_id"], "ids": ids, "decoded": decoded})

@@ -26,7 +26,7 @@ from .samples import labelled_sample
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 SLOTS, DIM, WINDOW = 1 << 15, 64, 2
 #: Word vectors that are summed at a time, and words whose slots a task remembers.
-_BLOCK, _KNOWN = 65_536, 1_000_000
+_BLOCK, _KNOWN = 65_536, 200_000
 
 
 def index_vectors(seed: int = 5) -> np.ndarray:
