@@ -75,14 +75,14 @@ def rect_level(grid: Grid) -> Column:
     return F.least(lvl.cast("int"), F.lit(grid.levels[-1]))
 
 
-def _side_of(grid: Grid, level: Column) -> Column:
+def side_of(grid: Grid, level: Column) -> Column:
     return F.lit(grid.base) * F.pow(F.lit(float(LEVEL_FACTOR)), level.cast("double"))
 
 
 def explode_rect_cells(rects: DataFrame, grid: Grid) -> DataFrame:
     """One row per (rectangle, covered cell) with key columns ``_lvl, _cx, _cy``."""
     with_lvl = rects.withColumn("_lvl", rect_level(grid))
-    side = _side_of(grid, F.col("_lvl"))
+    side = side_of(grid, F.col("_lvl"))
     return (
         with_lvl.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("xmin") / side), F.floor(F.col("xmax") / side))))
         .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("ymin") / side), F.floor(F.col("ymax") / side))))

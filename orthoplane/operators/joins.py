@@ -16,7 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geometry import valid_point
-from .grid import DEFAULT_HOT_ROWS, Grid, explode_rect_cells, hot_cells, plan_grid, point_cells, salt_sides
+from .grid import (
+    DEFAULT_HOT_ROWS,
+    Grid,
+    explode_rect_cells,
+    hot_cells,
+    plan_grid,
+    point_cells,
+    rect_level,
+    salt_sides,
+    side_of,
+)
 
 _KEYS = ["_lvl", "_cx", "_cy", "_salt"]
 
@@ -127,3 +137,34 @@ def count_per_rect(
     )
     counts = pairs.groupBy(rect_id).agg(F.count(F.lit(1)).alias(count_col))
     return rects.join(counts, rect_id, "left").withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
+
+
+def overlap_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of a ``left`` and a ``right`` rectangle whose interiors overlap, with the
+    shared rectangle's corners ``xmin, ymin, xmax, ymax``.
+
+    Both sides carry normalized corners; their columns come out prefixed ``l_`` and ``r_``.
+    Each side takes the cells that it covers on its own grid level and on the coarser ones,
+    and a pair counts on the coarser level of the two, in the cell that holds the shared
+    rectangle's lower corner. So it is found once, with no deduplication.
+    """
+    corners = ["xmin", "ymin", "xmax", "ymax"]
+    left, right = (_usable_rects(df, "exclude") for df in (left, right))
+    grid = plan_grid(left.select(*corners).unionByName(right.select(*corners)))
+
+    def keyed(df: DataFrame, mark: str) -> DataFrame:
+        levels = F.explode(F.sequence("_own", F.lit(grid.levels[-1])))
+        cells = df.withColumn("_own", rect_level(grid)).withColumn("_lvl", levels)
+        for axis in "xy":
+            cell = lambda c: F.floor(F.col(c) / side_of(grid, F.col("_lvl")))
+            cells = cells.withColumn(f"_c{axis}", F.explode(F.sequence(cell(f"{axis}min"), cell(f"{axis}max"))))
+        return cells.select(*_KEYS[:3], *(F.col(c).alias(mark + c) for c in [*df.columns, "_own"]))
+
+    both = keyed(left, "l_").join(keyed(right, "r_"), _KEYS[:3])
+    both = both.filter(F.col("_lvl") == F.greatest("l__own", "r__own"))
+    shared = both.withColumns({
+        "xmin": F.greatest("l_xmin", "r_xmin"), "ymin": F.greatest("l_ymin", "r_ymin"),
+        "xmax": F.least("l_xmax", "r_xmax"), "ymax": F.least("l_ymax", "r_ymax")})
+    at = lambda c: F.floor(F.col(c) / side_of(grid, F.col("_lvl")))
+    found = shared.filter((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")) & (at("xmin") == F.col("_cx")) & (at("ymin") == F.col("_cy")))
+    return found.drop(*_KEYS[:3], "l__own", "r__own")
