@@ -22,33 +22,32 @@ from ..sources.tables import distinct_spots, first_window
 _LINE_TABLES = ["point_lines", "box_lines", "frame_lines", "piece_lines"]
 
 
-def _set_aside(spark: SparkSession, table_dir: str, tables: list[str], name: str) -> None:
-    """Write the bad lines of ``tables`` with their reasons to a fresh quarantine folder."""
-    parts = [L.quarantine(read_table(spark, table_dir, t), t) for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    write_table(out, f"{scratch_dir(spark, name)}/quarantine")
+def _set_aside(spark: SparkSession, table_dir: str, tables: list[str], path: str | None, stop_at_bad_line: bool) -> None:
+    path = path or f"{scratch_dir(spark, tables[0])}/quarantine"
+    L.set_aside([(read_table(spark, table_dir, t), t) for t in tables], path, stop_at_bad_line)
+
 
+def read_points(spark: SparkSession, table_dir: str, quarantine: str | None = None, stop_at_bad_line: bool = False) -> DataFrame:
+    """Good point lines as typed points (line_id, file_name, line_no, x, y).
 
-def read_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good point lines as typed points (line_id, file_name, line_no, x, y); bad lines
-    are written to a quarantine folder with their reasons."""
-    _set_aside(spark, table_dir, ["point_lines"], "read-points")
+    Bad lines go to the folder ``quarantine`` with their reasons, below a scratch folder
+    unless one is given; with ``stop_at_bad_line`` the first one raises an error instead.
+    """
+    _set_aside(spark, table_dir, ["point_lines"], quarantine, stop_at_bad_line)
     return L.read_points(read_table(spark, table_dir, "point_lines"))
 
 
-def read_rects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good box lines as typed rectangles with their original tokens; bad lines are
-    written to a quarantine folder with their reasons."""
-    _set_aside(spark, table_dir, ["box_lines"], "read-rects")
+def read_rects(spark: SparkSession, table_dir: str, quarantine: str | None = None, stop_at_bad_line: bool = False) -> DataFrame:
+    """Good box lines as typed rectangles with their original tokens; bad lines as in
+    :func:`read_points`."""
+    _set_aside(spark, table_dir, ["box_lines"], quarantine, stop_at_bad_line)
     return L.read_rects(read_table(spark, table_dir, "box_lines"))
 
 
-def read_keyed_rects(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Good frame and piece lines as keyed rectangles, tagged with their source table;
-    bad lines of both are written to a quarantine folder with their reasons."""
-    _set_aside(spark, table_dir, ["frame_lines", "piece_lines"], "read-keyed-rects")
+def read_keyed_rects(spark: SparkSession, table_dir: str, quarantine: str | None = None, stop_at_bad_line: bool = False) -> DataFrame:
+    """Good frame and piece lines as keyed rectangles, tagged with their source table; bad
+    lines of both as in :func:`read_points`."""
+    _set_aside(spark, table_dir, ["frame_lines", "piece_lines"], quarantine, stop_at_bad_line)
     frames = L.read_keyed_rects(read_table(spark, table_dir, "frame_lines"), "frame_lines")
     pieces = L.read_keyed_rects(read_table(spark, table_dir, "piece_lines"), "piece_lines")
     return frames.unionByName(pieces)
@@ -99,12 +98,13 @@ def spot_lines(spots: DataFrame) -> DataFrame:
     return t.select("spot_id", F.concat(F.col("tx"), F.lit(","), F.col("ty")).alias("line"))
 
 
-def write_spot_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Spots exported as headerless ``x,y`` lines, written in parallel part files."""
-    out = scratch_dir(spark, "spot-lines")
+def write_spot_lines(spark: SparkSession, table_dir: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:
+    """Spots exported as headerless ``x,y`` lines below ``out_dir/lines``, or a scratch
+    folder: in parallel part files, unless one file is asked for."""
+    out = out_dir or scratch_dir(spark, "spot-lines")
     write_table(spot_lines(read_table(spark, table_dir, "spots")), f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
-    write_text_lines(stored, "line", f"{out}/lines")
+    write_text_lines(stored, "line", f"{out}/lines", single_file)
     return stored
 
 
@@ -119,7 +119,7 @@ def range_query_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The range job on box_lines with the window of the smallest window_id."""
     window = first_window(spark, table_dir, None)
     out = scratch_dir(spark, "range-query-job")
-    return file_jobs._range_job(spark, window, read_table(spark, table_dir, "box_lines"), out, False)
+    return file_jobs.range_job(spark, window, read_table(spark, table_dir, "box_lines"), out)
 
 
 def containment_join_job(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -149,3 +149,15 @@ def closest_pair_job(spark: SparkSession, table_dir: str) -> DataFrame:
 def farthest_pair_job(spark: SparkSession, table_dir: str) -> DataFrame:
     out = scratch_dir(spark, "farthest-pair-job")
     return file_jobs.farthest_pair_job(spark, read_table(spark, table_dir, "point_lines"), out)
+
+
+def point_file_partials_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each point file's closest pair and hull, from the stored line table."""
+    out = scratch_dir(spark, "point-file-partials-job")
+    return file_jobs.point_file_partials_job(spark, read_table(spark, table_dir, "point_lines"), out)
+
+
+def union_file_partials_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each rectangle file dissolved on its own, from the stored line table."""
+    out = scratch_dir(spark, "union-file-partials-job")
+    return file_jobs.union_file_partials_job(spark, read_table(spark, table_dir, "box_lines"), out)

@@ -437,9 +437,9 @@ def write_clean_spots(spots: DataFrame, out_dir: str) -> tuple[str, str]:
     return clean_path, bad_path
 
 
-def clean_spots(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per spot_id with finite coordinates, all columns copied unchanged; the
-    clean table and the quarantine of unusable spots are written to a fresh folder and
-    the clean table is read back."""
-    clean_path, _ = write_clean_spots(read_table(spark, table_dir, "spots"), scratch_dir(spark, "clean-spots"))
+def clean_spots(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per spot_id with finite coordinates, all columns copied unchanged; the clean
+    table and the quarantine of unusable spots are written below ``out_dir``, or a scratch
+    folder, and the clean table is read back. A rerun with the same folder replaces both."""
+    clean_path, _ = write_clean_spots(read_table(spark, table_dir, "spots"), out_dir or scratch_dir(spark, "clean-spots"))
     return spark.read.parquet(clean_path).select("spot_id", "layer", "x", "y", "seen_at", "landed_at")

@@ -12,6 +12,8 @@ otherwise ``bad_number`` when a needed field is not a finite numeral.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,6 +132,23 @@ def quarantine(lines: DataFrame, source: str) -> DataFrame:
     return p.select(F.lit(source).alias("source"), "line_id", "file_name", "line_no", "line", "reason")
 
 
+class BadLineError(ValueError):
+    """An input line that is no good, where the caller asked to stop at such lines."""
+
+
+def set_aside(tables: list[tuple[DataFrame, str]], path: str, stop_at_bad_line: bool = False) -> None:
+    """Write the bad lines of ``(lines, source)`` tables with their reasons to ``path``.
+
+    With ``stop_at_bad_line`` the first one raises a :class:`BadLineError` instead, before
+    anything is written.
+    """
+    bad = reduce(DataFrame.unionByName, (quarantine(lines, source) for lines, source in tables))
+    if not stop_at_bad_line:
+        bad.write.mode("overwrite").parquet(path)
+    elif first := bad.orderBy("source", "file_name", "line_no").first():
+        raise BadLineError(f"{first['file_name']}, line {first['line_no']}: {first['reason']}")
+
+
 def file_report(lines: DataFrame, source: str) -> DataFrame:
     """Per file: lines, good and bad lines, first bad line number, distinct good texts."""
     first, last = NEEDED_FIELDS[source]
