@@ -71,8 +71,15 @@ def _phone(text: str, key: bytes) -> str | None:
 
 
 def _social(text: str, key: bytes) -> str | None:
-    area, group, serial = text.split("-")
-    return None if area in ("000", "666") or area > "899" or group == "00" or serial == "0000" else _digits(text, key, "social")
+    def valid(number: str) -> bool:
+        area, group, serial = number.split("-")
+        return area not in ("000", "666") and area <= "899" and group != "00" and serial != "0000"
+
+    if not valid(text):
+        return None
+    while not valid(text := _digits(text, key, "social")):
+        pass  # walking on along the cycle ends at a valid number, the first one at the latest
+    return text
 
 
 def _date(text: str, key: bytes) -> str | None:
@@ -88,10 +95,13 @@ def _date(text: str, key: bytes) -> str | None:
             continue
         if not 0 <= days <= (_LAST - _FIRST).days:
             return None
+        # Month first reads as such only with a day above 12. Those dates keep to themselves
+        # in every order, so that a date has one pseudonym however it is written.
+        late = (_FIRST + timedelta(days)).day > 12
         while True:
             days = permute(days, (_LAST - _FIRST).days + 1, key, "date")
             new = _FIRST + timedelta(days)
-            if order != "mdy" or new.day > 12:  # else it would read as another date, day first
+            if (new.day > 12) == late:
                 break
         filled = 1 if 1 in (len(a), len(b), len(c)) else 2
         made = {"y": f"{new.year}", "m": f"{new.month:0{filled}d}", "d": f"{new.day:0{filled}d}"}
@@ -101,7 +111,7 @@ def _date(text: str, key: bytes) -> str | None:
 
 def _signs(text: str, key: bytes, kind: str) -> str:
     """Letters and digits of ``text`` permuted, each within its own kind of sign."""
-    sizes = [10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 1 for c in text]
+    sizes = [10 if c.isascii() and c.isdigit() else 26 if c.isascii() and c.isalpha() else 1 for c in text]
     value, total = 0, 1
     for c, n in zip(text, sizes):
         value, total = value * n + (0 if n == 1 else int(c) if n == 10 else ord(c.lower()) - 97), total * n
@@ -126,7 +136,7 @@ def _secret(text: str, key: bytes) -> str | None:
 
 #: Kinds in order of precedence: pattern, and the pseudonym or None where a check fails.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"[A-Za-z0-9][\w.%+-]*@[\w-]+(?:\.[\w-]+)+", _mail),
+    "mail": (r"(?<![\w.%+-])(?=[\w.%+-]*[A-Za-z0-9])[\w.%+-]{1,64}+@[\w-]+(?:\.[\w-]+)+", _mail),
     "secret": (r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])", _secret),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     "date": (r"(?<![\d./-])(?:\d{4}(?P<s>[-./])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<t>[-./])\d{1,2}(?P=t)\d{4})(?![./-]?\d)", _date),
