@@ -3,9 +3,8 @@
 Each table rotates vectors at random, by sign flips and fast Hadamard transforms, and
 files a vector under the signed axis nearest to its direction. A query looks under its
 several nearest axes in every table, and whatever lies there is compared exactly. So are
-the longest vectors, which can have the largest inner products in any direction; a small
-table is compared as a whole. Equal vectors are filed once, and axes that many vectors
-share are searched in parts.
+the few longest vectors, which can have the largest inner products in any direction. Equal
+vectors are filed once, and axes that many vectors share are searched in parts.
 """
 
 from __future__ import annotations
@@ -64,7 +63,7 @@ def _filed(vectors: DataFrame, width: int, tables: int, probes: int) -> DataFram
     return vectors.mapInPandas(run, f"key long, vector {vectors.schema['vector'].dataType.simpleString()}, table int, axis int")
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 16, longest: int = 4096) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 10, probes: int = 16, longest: int = 64) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of ``vectors`` with the largest
     inner product for each row of ``queries``; both hold ``(vec_id long, embedding)``.
 
@@ -111,14 +110,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 1
         for to, vs in ((a, q["vector"]), (b, x["vector"])):
             for row, v in zip(to, vs):
                 row[: len(v)] = v
-        scores, many, keys = a @ b.T, min(k + 1, len(x)), x["key"].to_numpy()
+        scores, many, keys = a @ b.T, min(2 * (k + 1), len(x)), x["key"].to_numpy()
+        # Sums of the same products can differ in their last bits; such scores are ties here.
+        scores = ((scores.view("int64") + (1 << 11)) & -(1 << 12)).view("float64") + 0.0
         top = np.argpartition(-scores, many - 1, axis=1)[:, :many]
+        least = np.take_along_axis(scores, top, 1).min(axis=1)
+        for i in np.flatnonzero((scores >= least[:, None]).sum(axis=1) > many):
+            tied = np.flatnonzero(scores[i] >= least[i])
+            top[i] = tied[np.lexsort((keys[tied], -scores[i, tied]))[:many]]
         return pd.DataFrame({"query": q["key"].repeat(many), "key": keys[top].ravel(), "score": np.take_along_axis(scores, top, 1).ravel()})
 
     on = ["table", "axis", "part"]
     found = looked.groupBy(*on).cogroup(filed.groupBy(*on)).applyInPandas(best, "query long, key long, score double")
     ranked = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
-    found = found.groupBy("query", "key").agg(F.max("score").alias("score")).withColumn("n", ranked).filter(F.col("n") <= k + 1)
+    found = found.groupBy("query", "key").agg(F.max("score").alias("score")).withColumn("n", ranked).filter(F.col("n") <= 2 * (k + 1))
 
     # The exact score of each pair that is left, on the stored vectors and in their order.
     exact = F.aggregate(F.zip_with("q", "vector", lambda a, b: F.coalesce(a.cast("double") * b.cast("double"), F.lit(0.0))), F.lit(0.0), lambda a, v: a + v)
