@@ -20,18 +20,3 @@ def by_length(batches: Iterator[pd.DataFrame], column: str = "text", chars: int
         for start, stop in zip([0, *cuts], [*cuts, len(pdf)]):
             if stop > start:
                 yield pdf.iloc[start:stop]
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """The rows of a partition sorted by ``key``, cut so that no group is spread over two
-    frames. What has no group of more than a batch costs no more than a batch of memory."""
-    held = None
-    for pdf in batches:
-        pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
-        if len(pdf):
-            last = pdf[key] == pdf[key].iloc[-1]  # its other rows may still come
-            if not last.all():
-                yield pdf[~last].reset_index(drop=True)
-            held = pdf[last]
-    if held is not None:
-        yield held.reset_index(drop=True)

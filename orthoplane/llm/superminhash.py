@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import group_slices, whole_groups
 from ..operators.components import connected_components
 from ..session import reliable_checkpoint
-from .batches import by_length, whole_groups
+from .batches import by_length
 from .line_templates import _roughly_in
 
 #: Two texts of similarity 0.8 share none of the bands in one of 20 million cases.
@@ -162,12 +163,12 @@ def _linked(cells: DataFrame, values: DataFrame, nearness: Callable[[pd.Series],
     of what ``values(set_id, value)`` has for them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in whole_groups(batches, "cell"):
+        for pdf in whole_groups(batches, ["cell"]):
             ids, values, links = pdf["set_id"].to_numpy("int64"), pdf["value"], []
-            ends = [*(np.flatnonzero(np.diff(pdf["cell"].to_numpy("int64"))) + 1), len(pdf)]
-            for start, stop in zip([0, *ends], ends):
-                if stop - start > 1:
-                    links += [(ids[start + i], ids[start + j]) for i, j in chained(stop - start, nearness(values.iloc[start:stop]))]
+            for rows in group_slices(pdf, ["cell"]):
+                own = ids[rows]
+                if len(own) > 1:
+                    links += [(own[i], own[j]) for i, j in chained(len(own), nearness(values.iloc[rows]))]
             yield pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
     held = cells.join(values, "set_id").repartition("cell").sortWithinPartitions("cell")
