@@ -1,21 +1,22 @@
 """Scoring texts by prediction by partial matching.
 
-A word is coded in the longest context that knows it and escapes to shorter ones: first
-the document's own earlier words, then the training words of its segment (a language, for
-example), then all training words, and at last letter by letter in a trie of byte contexts.
-There each context of two, one and no preceding bytes gives an escape probability by the
-number of its different successors, and bytes that a longer context has ruled out are
-excluded from the shorter ones. The trie has 256^3 leaves at most, so its size has a bound
-however large the corpus; everything that grows with the corpus stays in Spark tables.
-
-Texts are dealt into blocks. Each block asks for the counts of its distinct words once,
-instead of once per text, and scores its texts with the answers.
+A text is a run of bytes: its words with one space after each, and an end. Every byte is
+predicted from the ``ORDER`` bytes before it, which reach into the word before. A context
+that has never been followed by the byte escapes to the context that is one byte shorter,
+with a probability that follows from how many different bytes it has been followed by; what
+the longer context has been followed by is then excluded. Below single bytes all remaining
+ones are equally likely.
+
+The trie of contexts is a table with a row per distinct run of ``ORDER + 1`` bytes (a gram)
+and grows with the corpus. Shorter contexts are sums over its rows. Each distinct gram is
+priced once, in buckets that hold all contexts with the same last three bytes. Texts are
+dealt into blocks; a block asks once for each of its distinct grams and words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
+from .batches import by_length
 
-#: Text bytes that a block aims at, and the weight of trained counts against a document's own words.
-BLOCK_BYTES, TRAINED_WEIGHT = 16_000_000, 1000.0
+#: Bytes of context, and how many of them stay together when grams are priced.
+ORDER, TOGETHER = 5, 3
+#: Text bytes that a block aims at, and grams in a bucket.
+BLOCK_BYTES, BUCKET_GRAMS = 16_000_000, 1_000_000
+_SLOT_BITS = 21
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -33,172 +38,199 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def _distribution(contexts: list[np.ndarray]) -> np.ndarray:
-    """Log probabilities of the 256 bytes from successor counts, the longest context first."""
-    found, rest, open_ = np.zeros(256), 1.0, np.ones(256, bool)
-    for counts in contexts:
-        seen = open_ & (counts > 0)
-        if not seen.any():
-            continue
-        total, kinds = counts[seen].sum(), seen.sum()
-        escape = 0 if kinds == open_.sum() else kinds / (total + kinds)
-        found[seen] = rest * (1 - escape) * counts[seen] / total
-        rest, open_ = rest * escape, open_ & ~seen
-    if open_.any():
-        found[open_] = rest / open_.sum()
-    return np.log(np.maximum(found, 1e-300))
-
-
-class ByteTrie:
-    """Successor distributions of all contexts of up to two bytes."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams``: three bytes each as one integer, the context first."""
-        none, one = np.zeros(256), np.zeros((256, 256))
-        np.add.at(none, grams & 255, counts)
-        np.add.at(one, (grams >> 8 & 255, grams & 255), counts)
-        pairs, at = np.unique(grams >> 8, return_inverse=True)
-        two = np.zeros((len(pairs), 256))
-        two[at, grams & 255] = counts
-        rows = [_distribution([c, one[p & 255], none]) for p, c in zip(pairs.tolist(), two)]
-        self.logs = np.array([_distribution([c, none]) for c in one] + rows, "float32")
-        self.row = np.tile(np.arange(256, dtype="int32"), 256)  # unknown pairs use their last byte
-        self.row[pairs] = 256 + np.arange(len(pairs))
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """The log probability of each word's bytes and its end."""
-        if not words:
-            return np.zeros(0)
-        grams, starts = grams_of(words)
-        return np.add.reduceat(self.logs[self.row[grams >> 8], grams & 255].astype("float64"), starts)
-
-
-def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and end of the words behind its two preceding bytes, and where words start.
-
-    Two spaces stand before a word, one ends it.
+def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the tokenised texts behind its context, as one integer, and where texts start."""
+    runs = [b"\n" * ORDER + b" ".join(tokens) + b"\n" for tokens in texts]
+    read = np.frombuffer(b"".join(runs), "uint8")
+    grams = np.zeros(len(read) - ORDER, "int64")
+    for i in range(ORDER + 1):
+        grams <<= 8
+        grams |= read[i : len(grams) + i]
+    sizes = np.fromiter(map(len, runs), "int64", len(runs)) - ORDER
+    # The first bytes of each run are context only.
+    return grams[np.arange(sizes.sum()) + np.repeat(np.arange(len(runs)) * ORDER, sizes)], np.cumsum(sizes) - sizes
+
+
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams.view("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+
+
+def distinct(grams: np.ndarray) -> np.ndarray:
+    """The sorted distinct ``grams``; only those that lose their slot to another are sorted in full."""
+    table, slots = np.full(1 << _SLOT_BITS, -1), _slot(grams)
+    table[slots] = grams
+    return np.unique(np.concatenate([table[table >= 0], grams[table[slots] != grams]]))
+
+
+class Places:
+    """Where integers stand among sorted distinct ``keys``, of which there is at least one."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self.table = keys, np.zeros(1 << _SLOT_BITS, "int64")
+        self.table[_slot(keys)] = np.arange(len(keys))
+
+    def __call__(self, wanted: np.ndarray) -> np.ndarray:
+        at = self.table[_slot(wanted)]
+        other = np.flatnonzero(self.keys[at] != wanted)
+        at[other] = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
+        return at
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, counts, len(found))
+
+
+def _values(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 for unknown ones. ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0.0)
+
+
+def prices(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, short: np.ndarray, short_counts: np.ndarray) -> np.ndarray:
+    """The log10 probability of each wanted gram's last byte behind its context.
+
+    ``grams`` with their ``counts`` hold all trained grams whose contexts end in the same
+    ``TOGETHER`` bytes as a wanted one; ``short`` holds all trained runs of ``TOGETHER`` bytes.
     """
-    text = np.frombuffer(b"  " + b"   ".join(words) + b" ", "uint8").astype("int64")
-    grams = text[:-2] << 16 | text[1:-1] << 8 | text[2:]
-    lengths = np.fromiter(map(len, words), "int64", len(words))
-    ends = np.cumsum(lengths + 3)
-    inside = np.ones(len(grams) + 2, bool)
-    inside[ends - 2], inside[ends - 1] = False, False
-    return grams[inside[: len(grams)]], np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])
+    logs, open_ = np.zeros(len(wanted)), np.ones(len(wanted), bool)
+    # What the longer context has been followed by: how often the shorter one was, and how many bytes.
+    excluded, kinds_before = np.zeros(len(wanted)), np.zeros(len(wanted))
+    mask = lambda order: (1 << 8 * (order + 1)) - 1
+    level = lambda order: (grams, counts) if order >= TOGETHER else (short, short_counts)
+    keys, n = _summed(grams, counts)
+    for order in range(ORDER, -1, -1):
+        contexts, kinds = np.unique(keys >> 8, return_counts=True)
+        totals = np.bincount(np.searchsorted(contexts, keys >> 8), n, len(contexts))
+        here = (wanted & mask(order)) >> 8
+        new = _values(contexts, kinds, here) - kinds_before
+        weight = _values(contexts, totals, here) - excluded + new
+        times = _values(keys, n, wanted & mask(order))
+        hit, escape = open_ & (times > 0), open_ & (times == 0) & (new > 0)
+        logs[hit] += np.log10(times[hit] / weight[hit])
+        logs[escape] += np.log10(new[escape] / weight[escape])
+        open_ &= ~hit
+        kinds_before += new
+        if order:
+            source, source_counts = level(order - 1)
+            shorter, m = _summed(source & mask(order - 1), source_counts)
+            covered = np.bincount(np.searchsorted(contexts, keys >> 8), _values(shorter, m, keys & mask(order - 1)), len(contexts))
+            excluded = _values(contexts, covered, here)
+            keys, n = shorter, m
+    logs[open_] -= np.log10(256 - kinds_before[open_])
+    return logs
 
 
 def _train_words(rows: DataFrame) -> DataFrame:
-    """``(word, total, by_segment)``: how often each token occurs in ``rows(text, segment)``."""
+    """``(word, total)``: how often each token occurs in the texts that train."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for segment, texts in pdf.groupby("segment", sort=False)["text"]:
-                counts: Counter[bytes] = Counter()
-                for text in texts:
-                    counts.update(tokens_of(text))
-                yield pd.DataFrame({"word": list(counts), "segment": segment, "n": list(counts.values())})
+        for pdf in by_length(batches):
+            words = pd.Series([t for text in pdf["text"] for t in tokens_of(text)]).value_counts(sort=False)
+            yield pd.DataFrame({"word": words.index, "n": words.to_numpy()})
 
-    counted = rows.select("text", "segment").mapInPandas(run, "word binary, segment string, n long").groupBy("word", "segment").agg(F.sum("n").alias("n"))
-    by_segment = F.map_from_entries(F.collect_list(F.struct("segment", "n")))  # one entry per segment
-    return counted.groupBy("word").agg(F.sum("n").alias("total"), by_segment.alias("by_segment"))
+    counted = rows.filter("trains").select("text").mapInPandas(run, "word binary, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("total"))
 
 
-def _trie(vocabulary: DataFrame) -> ByteTrie:
-    """The trie of all distinct training words."""
+def _count_grams(rows: DataFrame) -> DataFrame:
+    """``(gram, n)`` for every gram of all texts, counted in those that train."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                grams, counts = np.unique(grams_of(list(pdf["word"]))[0], return_counts=True)
-                yield pd.DataFrame({"gram": grams, "n": counts})
+        for pdf in by_length(batches, chars=4_000_000):
+            for trains, texts in pdf.groupby("trains")["text"]:
+                grams, _ = grams_of([tokens_of(t) for t in texts])
+                keys = distinct(grams)
+                yield pd.DataFrame({"gram": keys, "n": np.bincount(Places(keys)(grams), minlength=len(keys)) if trains else 0})
+
+    return rows.select("text", "trains").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
-    grams = vocabulary.select("word").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    return ByteTrie(grams["gram"].to_numpy("int64"), grams["n"].to_numpy("float64"))
 
+def _price_grams(counted: DataFrame) -> DataFrame:
+    """``(gram, price)`` for the rows of ``counted(gram, n)``."""
+    runs = counted.filter("n > 0").groupBy((F.col("gram") % (1 << 8 * TOGETHER)).alias("run")).agg(F.sum("n").alias("n"))
+    runs = runs.orderBy("run").toPandas()  # at most 256 ** TOGETHER rows, some 10,000 in most languages
+    short = counted.sparkSession.sparkContext.broadcast((runs["run"].to_numpy("int64"), runs["n"].to_numpy("float64")))
 
-class _Places(dict):
-    """Numbers words in the order in which they are first looked up."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        grams, n = pdf["gram"].to_numpy(), pdf["n"].to_numpy("float64")
+        return pd.DataFrame({"gram": grams, "price": prices(grams, grams[n > 0], n[n > 0], *short.value)})
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = place = len(self)
-        return place
+    buckets = counted.count() // BUCKET_GRAMS + 1
+    ending = F.shiftright("gram", 8) % (1 << 8 * TOGETHER)
+    dealt = counted.withColumn("bucket", F.pmod(F.xxhash64(ending), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInPandas(run, "gram long, price double")
 
 
-def code_lengths(texts: list[str], known: pd.DataFrame, total: int, kinds: int, trie: ByteTrie) -> pd.DataFrame:
-    """Tokens, known tokens and log10 probabilities of the texts of one segment.
+def score_block(texts: pd.DataFrame, answers: pd.DataFrame, total: int, kinds: int) -> Iterator[pd.DataFrame]:
+    """``texts`` with their scores, a few MB at a time.
 
-    ``known`` holds ``(word, total, here, of, kinds)`` for the texts' trained words: counts
-    in all training texts and in the segment, and the segment's tokens and distinct words.
+    ``answers`` has a row ``(word, value)`` with the count of each trained word and a row
+    ``(gram, value)`` with the price of each gram; the other column is null or -1.
     """
-    places = _Places(zip(known["word"], range(len(known))))
-    each = [np.fromiter(map(places.__getitem__, tokens_of(t)), "int64") for t in texts]
-    new = list(places)[len(known) :]
-    fill = lambda column: np.concatenate([known[column].to_numpy("float64"), np.zeros(len(new))])
-    counts, here = fill("total"), fill("here")
-
-    chance = counts / max(total + kinds, 1)
-    chance[len(known) :] = np.exp(trie.spell(new)) * (kinds / (total + kinds) if total else 1.0)
-    if len(known) and (of := known["of"].iloc[0]):
-        own = known["kinds"].iloc[0]
-        chance = np.where(here > 0, here, own * chance) / (of + own)
-    base = np.log10((counts + 0.5) / (total + 0.5 * (kinds + 1)))
-
-    sizes = np.fromiter(map(len, each), "int64", len(each))
-    tokens, text = np.concatenate(each), np.repeat(np.arange(len(each)), sizes)
-    starts = np.cumsum(sizes) - sizes
-    # How often the text has had the token before: its place among equal ones.
-    order = np.lexsort((tokens, text))
-    first = np.r_[True, (np.diff(tokens[order]) != 0) | (np.diff(text[order]) != 0)]
-    before = np.empty(len(tokens))
-    before[order] = np.arange(len(tokens)) - np.maximum.accumulate(np.where(first, np.arange(len(tokens)), 0))
-    logs = np.log10(before + TRAINED_WEIGHT * np.maximum(chance[tokens], 1e-300)) - np.log10(np.arange(len(tokens)) - starts[text] + TRAINED_WEIGHT)
-    sums = lambda values: np.add.reduceat(values, starts)
-    return pd.DataFrame({"n_tokens": sizes, "n_known": sums((counts[tokens] > 0).astype("int64")), "base_score": sums(base[tokens]), "score": sums(logs)})
-
-
-def score_texts(docs: DataFrame, segment: str | None = None) -> DataFrame:
+    is_word = answers["gram"].to_numpy() < 0
+    counts = dict(zip(answers["word"][is_word], answers["value"][is_word]))
+    priced = answers[~is_word].sort_values("gram")
+    places, price = Places(priced["gram"].to_numpy("int64")), priced["value"].to_numpy()
+    for pdf in by_length(iter([texts])):
+        tokens = [tokens_of(t) for t in pdf["text"]]
+        sizes = np.fromiter(map(len, tokens), "int64", len(tokens))
+        seen = np.fromiter((c for each in tokens for c in map(counts.get, each, repeat(0.0))), "float64", sizes.sum())
+        grams, starts = grams_of(tokens)
+        first = np.cumsum(sizes) - sizes
+        yield pdf[["doc_id", "trains"]].assign(
+            n_tokens=sizes, n_known=np.add.reduceat((seen > 0).astype("int64"), first),
+            base_score=np.add.reduceat(np.log10((seen + 0.5) / (total + 0.5 * (kinds + 1))), first),
+            score=np.add.reduceat(price[places(grams)], starts))
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs(doc_id, text, trains boolean)``, learning from those with ``trains``.
 
     Returns ``(doc_id, trains, n_tokens, n_known, train_tokens, base_score, score)``. A
     text's tokens are its words and one end. ``score`` is the model's log10 probability of
-    them, ``base_score`` that of single tokens by their smoothed counts. ``segment`` names a
-    column whose values (null is one) keep word counts of their own. Null texts count as
-    empty. Repeated rows are learned from and scored each. Other columns are ignored.
+    the text, ``base_score`` that of single tokens by their smoothed counts. Null texts count
+    as empty, and long ones are scored whole. Repeated rows are learned from and scored each.
+    Where nothing trains, all bytes are equally likely. An empty table gives no rows. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
-    part = F.coalesce(F.col(segment).cast("string"), F.lit("")) if segment else F.lit("")
     rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.coalesce("trains", F.lit(False)).alias("trains"), part.alias("segment"))
-    path = scratch_dir(spark, "words")
-    _train_words(rows.filter("trains")).write.parquet(path)
-    vocabulary = spark.read.parquet(path)
+                       F.coalesce("trains", F.lit(False)).alias("trains"))
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        path = scratch_dir(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    vocabulary = written(_train_words(rows), "words")
     total, kinds = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    trie = spark.sparkContext.broadcast(_trie(vocabulary))
-
-    # The texts are shuffled once, for both of their uses.
-    blocks = rows.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)).first()[0]
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(max(blocks, 1)))).repartition("segment", "block")
-
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for (name, block), texts in pdf.groupby(["segment", "block"], sort=False)["text"]:
-                words = set().union(*map(tokens_of, texts))
-                yield pd.DataFrame({"segment": name, "block": block, "word": list(words)})
-
-    wanted = dealt.mapInPandas(ask, "segment string, block long, word binary")
-    sizes = vocabulary.select(F.explode("by_segment").alias("segment", "n")).groupBy("segment").agg(F.sum("n").alias("of"), F.count("*").alias("kinds"))
-    answers = wanted.join(vocabulary, "word").withColumn("here", F.coalesce(F.try_element_at("by_segment", "segment"), F.lit(0)))
-    answers = answers.drop("by_segment").join(sizes, "segment", "left").fillna(0, ["of", "kinds"])
-
-    def score(texts: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if not len(texts):
-            return pd.DataFrame(columns=["doc_id", "trains", "n_tokens", "n_known", "base_score", "score"])
-        known = known.drop_duplicates("word", ignore_index=True)  # a task may ask twice
-        found = code_lengths(list(texts["text"]), known, total, kinds, trie.value)
-        return pd.concat([texts[["doc_id", "trains"]].reset_index(drop=True), found], axis=1)
-
-    on = ["segment", "block"]
-    scored = dealt.groupBy(*on).cogroup(answers.groupBy(*on)).applyInPandas(
+    priced = written(_price_grams(written(_count_grams(rows), "grams")), "prices")
+
+    # The texts are shuffled once, for both of their uses, to more tasks the more there are.
+    blocks = rows.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)).first()[0] or 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition(4 * blocks, "block")
+
+    def ask(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
+        words, grams = set(), []
+        for pdf in by_length(iter([texts])):
+            tokens = [tokens_of(t) for t in pdf["text"]]
+            words.update(*tokens)
+            grams.append(distinct(grams_of(tokens)[0]))
+        grams = distinct(np.concatenate(grams))
+        asked = pd.DataFrame({"word": [*words, *repeat(None, len(grams))], "gram": np.concatenate([np.full(len(words), -1), grams])})
+        return asked.assign(block=key[0])
+
+    wanted = dealt.select("block", "text").groupBy("block").applyInPandas(ask, "word binary, gram long, block long")
+    by_word = wanted.filter("gram < 0").join(vocabulary, "word").select("block", "word", "gram", F.col("total").cast("double").alias("value"))
+    by_gram = wanted.filter("gram >= 0").join(priced, "gram").select("block", "word", "gram", F.col("price").alias("value"))
+
+    def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(score_block(texts, answers, total, kinds))
+
+    scored = dealt.groupBy("block").cogroup(by_word.unionByName(by_gram).groupBy("block")).applyInPandas(
         score, "doc_id string, trains boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "trains", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

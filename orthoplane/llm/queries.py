@@ -69,7 +69,7 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that fold 1 is held out from."""
     docs = read_table(spark, table_dir, "documents").withColumn("trains", fold() != 1)
-    scored = byte_model.score_texts(docs, segment="lang")
+    scored = byte_model.score_texts(docs)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -160,24 +160,59 @@ def test_pseudonyms_of_other_common_forms(text, kind):
         assert month <= 12 < day
 
 
-def test_byte_distributions_sum_to_one():
-    grams, starts = byte_model.grams_of([b"abc", b"", b"abd"])
-    assert starts.tolist() == [0, 4, 5] and len(grams) == 9
-    values, counts = np.unique(grams, return_counts=True)
-    trie = byte_model.ByteTrie(values, counts.astype(float))
-    assert np.allclose(np.exp(trie.logs.astype(float)).sum(axis=1), 1, atol=1e-4)
-    assert trie.spell([b"abc"]) > trie.spell([b"xyz"])
+def brute_log10(trained, text):
+    """Partial matching over plain dictionaries: one context after the other, longest first."""
+    followed = {}
+    run = lambda t: "\n" * 5 + " ".join([*re.sub("[A-Z]", lambda m: m[0].lower(), t or "").split(), ""]) + "\n"
+    for read in map(str.encode, map(run, trained)):
+        for i in range(5, len(read)):
+            for order in range(6):
+                counts = followed.setdefault(read[i - order : i], {})
+                counts[read[i]] = counts.get(read[i], 0) + 1
+    read, total = run(text).encode(), 0.0
+    for i in range(5, len(read)):
+        excluded = set()
+        for order in range(5, -1, -1):
+            counts = {b: n for b, n in followed.get(read[i - order : i], {}).items() if b not in excluded}
+            weight = sum(counts.values()) + len(counts)
+            if read[i] in counts:
+                total += np.log10(counts[read[i]] / weight)
+                break
+            if counts:
+                total += np.log10(len(counts) / weight)
+            excluded |= set(counts)
+        else:
+            total -= np.log10(256 - len(excluded))
+    return total
 
 
 def test_text_scores(spark):
-    texts = ["the cat sat", "The dog sat", "a zebra", None]
+    texts = ["the cat sat", "The dog sat", "a zebra", None, "sat the dog", "dog sat the", "é 日本 the", "the " * 2000]
     docs = documents(spark, texts).withColumn("trains", F.col("doc_id") < 2)
     found = {r.doc_id: r for r in byte_model.score_texts(docs).collect()}
-    assert len(found) == 5
+    assert len(found) == 9
     # Eight training tokens: the 2, sat 2, end 2, cat, dog; five distinct.
     assert found[0].train_tokens == 8 and (found[2].n_tokens, found[2].n_known) == (3, 1)
     assert found[0].base_score == pytest.approx(sum(np.log10((c + 0.5) / 11) for c in (2, 1, 2, 2)))
-    assert found[0].score > found[2].score and found[3].n_tokens == 1
+    for i, text in enumerate(texts):
+        assert found[i].score == pytest.approx(brute_log10(texts[:2], text)), text
+    assert found[4].score != pytest.approx(found[5].score) and found[3].n_tokens == 1
+
+
+def test_text_scores_without_training_or_rows(spark):
+    docs = documents(spark, ["ab", None]).withColumn("trains", F.lit(None).cast("boolean"))
+    found = {r.doc_id: r.score for r in byte_model.score_texts(docs).collect()}
+    assert found[0] == pytest.approx(-4 * np.log10(256)) and found[1] == pytest.approx(-np.log10(256))
+    assert byte_model.score_texts(docs.limit(0)).collect() == []
+
+
+def test_byte_prices_sum_to_one():
+    grams, counts = np.unique(byte_model.grams_of([[b"abcab", b"abd", b""], [b""]])[0], return_counts=True)
+    short, at = np.unique(grams % (1 << 24), return_inverse=True)
+    contexts = np.append(np.unique(grams >> 8), 7)
+    wanted = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    logs = byte_model.prices(wanted, grams, counts.astype(float), short, np.bincount(at, counts))
+    assert np.allclose((10 ** logs).reshape(-1, 256).sum(axis=1), 1)
 
 
 def test_classifiers_learn_and_rate_odd_texts(spark):
