@@ -3,8 +3,9 @@
 A text is a run of bytes: its words with one space after each, and an end. Every byte is
 predicted from the ``ORDER`` bytes before it, which reach into the word before. A context
 that has never been followed by the byte escapes to the context that is one byte shorter,
-with a probability that follows from how many different bytes it has been followed by; what
-the longer context has been followed by is then excluded. Below single bytes all remaining
+with a probability of half the number of different bytes that it has been followed by, over
+all times it was; each of those bytes gives up half a count for it. What the longer context
+has been followed by is then excluded. Below single bytes all remaining
 ones are equally likely.
 
 The trie of contexts is a table with a row per distinct run of ``ORDER + 1`` bytes (a gram)
@@ -51,28 +52,31 @@ def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return grams[np.arange(sizes.sum()) + np.repeat(np.arange(len(runs)) * ORDER, sizes)], np.cumsum(sizes) - sizes
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams.view("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
-
-
-def distinct(grams: np.ndarray) -> np.ndarray:
-    """The sorted distinct ``grams``; only those that lose their slot to another are sorted in full."""
-    table, slots = np.full(1 << _SLOT_BITS, -1), _slot(grams)
-    table[slots] = grams
-    return np.unique(np.concatenate([table[table >= 0], grams[table[slots] != grams]]))
+def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct ``grams`` and how often each occurs."""
+    grams = np.sort(grams)  # several times faster than np.unique
+    first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][: len(grams)])
+    return grams[first], np.diff(np.r_[first, len(grams)])
 
 
 class Places:
-    """Where integers stand among sorted distinct ``keys``, of which there is at least one."""
+    """Where integers stand among sorted distinct ``keys``, which include them all.
+
+    A table of slots answers most; only integers that lost their slot to another are searched for.
+    """
 
     def __init__(self, keys: np.ndarray):
-        self.keys, self.table = keys, np.zeros(1 << _SLOT_BITS, "int64")
-        self.table[_slot(keys)] = np.arange(len(keys))
+        self.keys, self.table = keys, np.zeros(1 << _SLOT_BITS, "int32")
+        self.table[self._slot(keys)] = np.arange(len(keys))
+
+    @staticmethod
+    def _slot(grams: np.ndarray) -> np.ndarray:
+        return (grams.view("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        at = self.table[_slot(wanted)]
+        at = self.table[self._slot(wanted)]
         other = np.flatnonzero(self.keys[at] != wanted)
-        at[other] = np.minimum(np.searchsorted(self.keys, wanted[other]), len(self.keys) - 1)
+        at[other] = np.searchsorted(self.keys, wanted[other])
         return at
 
 
@@ -102,15 +106,15 @@ def prices(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, short: np.
     level = lambda order: (grams, counts) if order >= TOGETHER else (short, short_counts)
     keys, n = _summed(grams, counts)
     for order in range(ORDER, -1, -1):
-        contexts, kinds = np.unique(keys >> 8, return_counts=True)
+        contexts, kinds = distinct(keys >> 8)
         totals = np.bincount(np.searchsorted(contexts, keys >> 8), n, len(contexts))
         here = (wanted & mask(order)) >> 8
         new = _values(contexts, kinds, here) - kinds_before
-        weight = _values(contexts, totals, here) - excluded + new
+        weight = _values(contexts, totals, here) - excluded
         times = _values(keys, n, wanted & mask(order))
         hit, escape = open_ & (times > 0), open_ & (times == 0) & (new > 0)
-        logs[hit] += np.log10(times[hit] / weight[hit])
-        logs[escape] += np.log10(new[escape] / weight[escape])
+        logs[hit] += np.log10((times[hit] - 0.5) / weight[hit])
+        logs[escape] += np.log10(new[escape] / 2 / weight[escape])
         open_ &= ~hit
         kinds_before += new
         if order:
@@ -141,9 +145,8 @@ def _count_grams(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in by_length(batches, chars=4_000_000):
             for trains, texts in pdf.groupby("trains")["text"]:
-                grams, _ = grams_of([tokens_of(t) for t in texts])
-                keys = distinct(grams)
-                yield pd.DataFrame({"gram": keys, "n": np.bincount(Places(keys)(grams), minlength=len(keys)) if trains else 0})
+                grams, n = distinct(grams_of([tokens_of(t) for t in texts])[0])
+                yield pd.DataFrame({"gram": grams, "n": n if trains else 0})
 
     return rows.select("text", "trains").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
@@ -218,8 +221,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         for pdf in by_length(iter([texts])):
             tokens = [tokens_of(t) for t in pdf["text"]]
             words.update(*tokens)
-            grams.append(distinct(grams_of(tokens)[0]))
-        grams = distinct(np.concatenate(grams))
+            grams.append(distinct(grams_of(tokens)[0])[0])
+        grams, _ = distinct(np.concatenate(grams))
         asked = pd.DataFrame({"word": [*words, *repeat(None, len(grams))], "gram": np.concatenate([np.full(len(words), -1), grams])})
         return asked.assign(block=key[0])
 

@@ -174,12 +174,12 @@ def brute_log10(trained, text):
         excluded = set()
         for order in range(5, -1, -1):
             counts = {b: n for b, n in followed.get(read[i - order : i], {}).items() if b not in excluded}
-            weight = sum(counts.values()) + len(counts)
+            weight = sum(counts.values())
             if read[i] in counts:
-                total += np.log10(counts[read[i]] / weight)
+                total += np.log10((counts[read[i]] - 0.5) / weight)
                 break
             if counts:
-                total += np.log10(len(counts) / weight)
+                total += np.log10(len(counts) / 2 / weight)
             excluded |= set(counts)
         else:
             total -= np.log10(256 - len(excluded))
