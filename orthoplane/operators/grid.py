@@ -146,3 +146,29 @@ def salt_sides(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_nsalt"), F.lit(1)) - 1))
     )
     return p.drop("_nsalt"), r.drop("_nsalt")
+
+
+def crowded_cells(points: DataFrame, rects: DataFrame, rows: int) -> list[tuple[int, int, int, int, int]]:
+    """``(_lvl, _cx, _cy, _salt, _other)`` for cells estimated to hold more than ``rows`` points
+    or rectangles: into how many parts to split the points and the rectangles.
+
+    One fixed-seed sample of both keyed sides finds them; at most a cell per ``rows`` rows
+    reaches the driver.
+    """
+    keys = ["_lvl", "_cx", "_cy"]
+    both = points.select(*keys, F.lit(1).alias("p")).unionByName(rects.select(*keys, F.lit(0).alias("p")))
+    parts = lambda n: F.ceil(F.greatest(n / (SAMPLE_FRACTION * rows), F.lit(1.0))).cast("int")
+    found = both.sample(fraction=SAMPLE_FRACTION, seed=7).groupBy(*keys).agg(
+        parts(F.sum("p")).alias("_salt"), parts(F.sum(1 - F.col("p"))).alias("_other"))
+    return [tuple(r) for r in found.filter("_salt > 1 OR _other > 1").collect()]
+
+
+def split_cells(side: DataFrame, crowded: list[tuple[int, int, int, int, int]], by: Column, own: str, other: str) -> DataFrame:
+    """One keyed side of a join with its part ``own`` of a crowded cell, chosen ``by`` a hash,
+    and a copy for each part ``other`` of the other side."""
+    if not crowded:
+        return side
+    parts = side.sparkSession.createDataFrame(crowded, "_lvl int, _cx long, _cy long, _salt int, _other int")
+    met = side.join(F.broadcast(parts), ["_lvl", "_cx", "_cy"], "left")
+    met = met.withColumn(own, F.pmod(by, F.coalesce(own, F.lit(1))).cast("int"))
+    return met.withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)))

@@ -12,13 +12,17 @@ broadcasts the rectangle side at run time only when its measured size is small.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.geometry import valid_point
 from .grid import (
     DEFAULT_HOT_ROWS,
     Grid,
+    crowded_cells,
     explode_rect_cells,
     hot_cells,
     plan_grid,
@@ -26,6 +30,7 @@ from .grid import (
     rect_level,
     salt_sides,
     side_of,
+    split_cells,
 )
 
 _KEYS = ["_lvl", "_cx", "_cy", "_salt"]
@@ -113,6 +118,38 @@ def containment_pairs(
     )
 
 
+def _ranges_below(values: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """The weight of ``values[start:stop]`` below ``limit`` for each query; values are 0, 1, ... in any order.
+
+    Values are split bit by bit, the highest first, and each query follows its limit's bits.
+    """
+    found = np.zeros(len(limit), "int64")
+    for bit in range(len(values).bit_length() - 1, -1, -1):
+        low = (values >> bit & 1) == 0
+        lows, weight = np.r_[0, np.cumsum(low)], np.r_[0, np.cumsum(weights * low)]
+        above = (limit >> bit & 1) == 1
+        found += np.where(above, weight[stop] - weight[start], 0)
+        start, stop = (np.where(above, lows[-1] + at - lows[at], lows[at]) for at in (start, stop))
+        values, weights = np.r_[values[low], values[~low]], np.r_[weights[low], weights[~low]]
+    return found
+
+
+def weight_inside(points: pd.DataFrame, rects: pd.DataFrame, boundary: str) -> np.ndarray:
+    """For each rectangle the sum of ``n`` over the points ``(x, y, n)`` inside it, without pairing them."""
+    after, before = ("right", "left") if boundary == "exclude" else ("left", "right")
+    points = points.sort_values("x")
+    x, y = points["x"].to_numpy(), points["y"].to_numpy()
+    by_y = np.argsort(y, kind="stable")
+    rank = np.empty(len(y), "int64")
+    rank[by_y] = np.arange(len(y))
+    start, stop = np.searchsorted(x, rects["xmin"], after), np.searchsorted(x, rects["xmax"], before)
+    low, high = np.searchsorted(y[by_y], rects["ymin"], after), np.searchsorted(y[by_y], rects["ymax"], before)
+    # An open rectangle between two equal coordinates ends before it starts.
+    stop, high = np.maximum(start, stop), np.maximum(low, high)
+    below = _ranges_below(rank, points["n"].to_numpy("int64"), np.r_[start, start], np.r_[stop, stop], np.r_[low, high])
+    return below[len(rects) :] - below[: len(rects)]
+
+
 def count_per_rect(
     points: DataFrame,
     rects: DataFrame,
@@ -123,19 +160,42 @@ def count_per_rect(
     y: str = "y",
     boundary: str = "exclude",
     count_col: str = "point_count",
+    group_rows: int = 1_000_000,
 ) -> DataFrame:
     """Every row of ``rects`` with the number of points strictly inside it; 0 when none.
 
     ``rect_id`` must be unique per rectangle row (equal rectangles stay separate rows).
-    With ``point_id`` each distinct id counts once. The join is inner; the zero rows come
-    from a left join of the per-rectangle counts back onto the rectangles.
+    With ``point_id`` each distinct id counts once. Points and rectangles meet in grid cells,
+    where sorted coordinates answer every rectangle, so the work follows the number of points
+    and rectangles, not of pairs. Cells with more than about ``group_rows`` points or
+    rectangles are split on that side, and the parts' counts add up.
     """
-    keep_pts = [point_id, x, y] if point_id else [x, y]
-    pairs = point_rect_pairs(
-        points.select(*keep_pts), rects.select(rect_id, "xmin", "ymin", "xmax", "ymax"),
-        boundary=boundary, x=x, y=y, point_id=point_id,
-    )
-    counts = pairs.groupBy(rect_id).agg(F.count(F.lit(1)).alias(count_col))
+    spark = points.sparkSession
+    corners = _usable_rects(rects, boundary).filter(F.col(rect_id).isNotNull()).select(F.col(rect_id).alias("_rect"), "xmin", "ymin", "xmax", "ymax")
+    grid = plan_grid(corners)
+    place = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
+    usable = points.filter(valid_point(x, y))
+    if point_id:
+        pts, part = usable.select(F.col(point_id).alias("_point"), *place, F.lit(1).cast("long").alias("n")), F.xxhash64("_point")
+    else:  # points at one place travel as one row
+        pts, part = usable.select(*place).groupBy("x", "y").agg(F.count("*").alias("n")), F.xxhash64("x", "y")
+    pts, cells = point_cells(pts, grid), explode_rect_cells(corners, grid)
+    crowded = crowded_cells(pts, cells, group_rows)
+    pts = split_cells(pts, crowded, part, "_salt", "_other")
+    cells = split_cells(cells, crowded, F.xxhash64("_rect"), "_other", "_salt")
+    keys = [*_KEYS, "_other"] if crowded else _KEYS[:3]
+    if point_id:
+        # Copies of a point share its cell and part, so dropping them here needs no shuffle of its own.
+        pts = pts.repartition(*keys).dropDuplicates([*keys, "_point"])
+
+    def count(inside: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        if not len(inside) or not len(around):
+            return pd.DataFrame({"_rect": around["_rect"][:0], "n": []})
+        return pd.DataFrame({"_rect": around["_rect"], "n": weight_inside(inside, around, boundary)})
+
+    schema = T.StructType([corners.schema["_rect"], T.StructField("n", T.LongType())])
+    met = pts.select(*keys, "x", "y", "n").groupBy(*keys).cogroup(cells.groupBy(*keys)).applyInPandas(count, schema)
+    counts = met.groupBy(F.col("_rect").alias(rect_id)).agg(F.sum("n").alias(count_col))
     return rects.join(counts, rect_id, "left").withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orthoplane.operators.grid import hot_cells, plan_grid, point_cells
@@ -39,3 +41,25 @@ def test_boundaries_and_duplicates(spark):
     assert {(r.pid, r.rid) for r in closed} >= {(3, 1), (5, 1), (4, 4)}
     nested = containment_pairs(rects, rects).select("i_rid", "o_rid").collect()
     assert nested == []
+
+
+@pytest.mark.parametrize("group_rows", [1_000_000, 300])
+@pytest.mark.parametrize("boundary", ["exclude", "include"])
+def test_counts_equal_brute_force(spark, group_rows, boundary):
+    # Made-up whole coordinates, so that many points share a place or lie on a boundary.
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(-20, 20, (2, 3000)).astype(float)
+    x[:1000], y[:1000] = 5.0, 5.0
+    corners = np.sort(rng.integers(-25, 25, (400, 2, 2)), axis=1).astype(float)
+    corners[:5] *= 100
+    (xmin, ymin), (xmax, ymax) = corners[:, 0].T, corners[:, 1].T
+    rects = spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(zip(xmin, ymin, xmax, ymax))],
+                                  "rid long, xmin double, ymin double, xmax double, ymax double")
+    # Every third point comes twice.
+    ids = np.r_[np.arange(3000), np.arange(0, 3000, 3)]
+    points = spark.createDataFrame([(int(i), float(x[i]), float(y[i])) for i in ids], "pid long, x double, y double")
+    less = np.less if boundary == "exclude" else np.less_equal
+    inside = less(xmin[:, None], x) & less(x, xmax[:, None]) & less(ymin[:, None], y) & less(y, ymax[:, None])
+    for point_id, expected in (("pid", inside.sum(axis=1)), (None, inside[:, ids].sum(axis=1))):
+        found = count_per_rect(points, rects, "rid", point_id=point_id, boundary=boundary, group_rows=group_rows).collect()
+        assert {r.rid: r.point_count for r in found} == dict(enumerate(expected.tolist()))
