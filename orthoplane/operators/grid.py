@@ -65,6 +65,16 @@ def plan_grid(rects: DataFrame, quantile: float = 0.75) -> Grid:
     return Grid(base=base, levels=tuple(range(top + 1)))
 
 
+def widened(grid: Grid, side: float) -> Grid:
+    """``grid`` with base cells of at least ``side`` and no more levels than its rectangles need."""
+    if side <= grid.base:
+        return grid
+    levels = len(grid.levels)
+    while levels > 1 and side * LEVEL_FACTOR ** (levels - 2) >= grid.side(grid.levels[-1]):
+        levels -= 1
+    return Grid(side, tuple(range(levels)))
+
+
 def rect_level(grid: Grid) -> Column:
     """The level of each normalized rectangle."""
     side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))

@@ -31,6 +31,7 @@ from .grid import (
     salt_sides,
     side_of,
     split_cells,
+    widened,
 )
 
 _KEYS = ["_lvl", "_cx", "_cy", "_salt"]
@@ -172,9 +173,12 @@ def count_per_rect(
     """
     spark = points.sparkSession
     corners = _usable_rects(rects, boundary).filter(F.col(rect_id).isNotNull()).select(F.col(rect_id).alias("_rect"), "xmin", "ymin", "xmax", "ymax")
-    grid = plan_grid(corners)
-    place = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
     usable = points.filter(valid_point(x, y))
+    extent = F.greatest(F.max(x) - F.min(x), F.max(y) - F.min(y))
+    rows, extent = usable.agg(F.count("*"), extent.cast("double")).first()
+    # Cells hold many points each, as a cell costs far more than a point.
+    grid = widened(plan_grid(corners), (extent or 0.0) / max(10 * rows / group_rows, 1.0) ** 0.5)
+    place = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
     if point_id:
         pts, part = usable.select(F.col(point_id).alias("_point"), *place, F.lit(1).cast("long").alias("n")), F.xxhash64("_point")
     else:  # points at one place travel as one row
