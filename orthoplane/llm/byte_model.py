@@ -30,7 +30,7 @@ from .batches import by_length
 #: Bytes of context, and how many of them stay together when grams are priced.
 ORDER, TOGETHER = 5, 3
 #: Text bytes that a block aims at, and grams in a bucket.
-BLOCK_BYTES, BUCKET_GRAMS = 16_000_000, 1_000_000
+BLOCK_BYTES, BUCKET_GRAMS = 24_000_000, 1_000_000
 _SLOT_BITS = 21
 
 
@@ -127,28 +127,25 @@ def prices(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, short: np.
     return logs
 
 
-def _train_words(rows: DataFrame) -> DataFrame:
-    """``(word, total)``: how often each token occurs in the texts that train."""
+def _counted(rows: DataFrame) -> DataFrame:
+    """``(word, gram, n)``: how often tokens and grams occur in the texts that train.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in by_length(batches):
-            words = pd.Series([t for text in pdf["text"] for t in tokens_of(text)]).value_counts(sort=False)
-            yield pd.DataFrame({"word": words.index, "n": words.to_numpy()})
-
-    counted = rows.filter("trains").select("text").mapInPandas(run, "word binary, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("total"))
-
-
-def _count_grams(rows: DataFrame) -> DataFrame:
-    """``(gram, n)`` for every gram of all texts, counted in those that train."""
+    A token's row has the gram -1, a gram's row an empty word. Grams of other texts are
+    there too, with a count of 0.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in by_length(batches, chars=4_000_000):
             for trains, texts in pdf.groupby("trains")["text"]:
-                grams, n = distinct(grams_of([tokens_of(t) for t in texts])[0])
-                yield pd.DataFrame({"gram": grams, "n": n if trains else 0})
+                tokens = [tokens_of(t) for t in texts]
+                grams, n = distinct(grams_of(tokens)[0])
+                yield pd.DataFrame({"word": b"", "gram": grams, "n": n if trains else 0})
+                if trains:
+                    words = pd.Series([t for each in tokens for t in each]).value_counts(sort=False)
+                    yield pd.DataFrame({"word": words.index, "gram": -1, "n": words.to_numpy()})
 
-    return rows.select("text", "trains").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = rows.select("text", "trains").mapInPandas(run, "word binary, gram long, n long")
+    return found.groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
 def _price_grams(counted: DataFrame) -> DataFrame:
@@ -170,8 +167,8 @@ def _price_grams(counted: DataFrame) -> DataFrame:
 def score_block(texts: pd.DataFrame, answers: pd.DataFrame, total: int, kinds: int) -> Iterator[pd.DataFrame]:
     """``texts`` with their scores, a few MB at a time.
 
-    ``answers`` has a row ``(word, value)`` with the count of each trained word and a row
-    ``(gram, value)`` with the price of each gram; the other column is null or -1.
+    ``answers(word, gram, value)`` has the count of each trained token and the price of each
+    gram, in rows as those of :func:`_counted`.
     """
     is_word = answers["gram"].to_numpy() < 0
     counts = dict(zip(answers["word"][is_word], answers["value"][is_word]))
@@ -208,9 +205,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    vocabulary = written(_train_words(rows), "words")
-    total, kinds = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-    priced = written(_price_grams(written(_count_grams(rows), "grams")), "prices")
+    counted = written(_counted(rows), "counts")
+    vocabulary, grams = counted.filter("gram < 0"), counted.filter("gram >= 0").select("gram", "n")
+    total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    priced = written(_price_grams(grams), "prices")
+    known = vocabulary.select("word", "gram", F.col("n").cast("double").alias("value")).unionByName(
+        priced.select(F.lit(b"").alias("word"), "gram", F.col("price").alias("value")))
 
     # The texts are shuffled once, for both of their uses, to more tasks the more there are.
     blocks = rows.agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / BLOCK_BYTES)).first()[0] or 1
@@ -223,17 +223,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
             words.update(*tokens)
             grams.append(distinct(grams_of(tokens)[0])[0])
         grams, _ = distinct(np.concatenate(grams))
-        asked = pd.DataFrame({"word": [*words, *repeat(None, len(grams))], "gram": np.concatenate([np.full(len(words), -1), grams])})
+        asked = pd.DataFrame({"word": [*words, *repeat(b"", len(grams))], "gram": np.concatenate([np.full(len(words), -1), grams])})
         return asked.assign(block=key[0])
 
-    wanted = dealt.select("block", "text").groupBy("block").applyInPandas(ask, "word binary, gram long, block long")
-    by_word = wanted.filter("gram < 0").join(vocabulary, "word").select("block", "word", "gram", F.col("total").cast("double").alias("value"))
-    by_gram = wanted.filter("gram >= 0").join(priced, "gram").select("block", "word", "gram", F.col("price").alias("value"))
+    # All columns go in, though two would do: only so is the shuffle the same one as for the scores.
+    wanted = dealt.groupBy("block").applyInPandas(ask, "word binary, gram long, block long")
+    answers = wanted.join(known, ["gram", "word"]).select("block", "word", "gram", "value")
 
     def score(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         return pd.concat(score_block(texts, answers, total, kinds))
 
-    scored = dealt.groupBy("block").cogroup(by_word.unionByName(by_gram).groupBy("block")).applyInPandas(
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id string, trains boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "trains", "n_tokens", "n_known",
                          F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
