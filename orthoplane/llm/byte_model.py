@@ -16,8 +16,9 @@ dealt into blocks; a block asks once for each of its distinct grams and words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -43,13 +44,17 @@ def grams_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the tokenised texts behind its context, as one integer, and where texts start."""
     runs = [b"\n" * ORDER + b" ".join(tokens) + b"\n" for tokens in texts]
     read = np.frombuffer(b"".join(runs), "uint8")
+    pairs = read[:-1].astype("uint16") << 8 | read[1:]
     grams = np.zeros(len(read) - ORDER, "int64")
-    for i in range(ORDER + 1):
-        grams <<= 8
-        grams |= read[i : len(grams) + i]
+    for i in range(0, ORDER + 1, 2):  # ORDER is odd
+        grams <<= 16
+        grams |= pairs[i : len(grams) + i]
     sizes = np.fromiter(map(len, runs), "int64", len(runs)) - ORDER
-    # The first bytes of each run are context only.
-    return grams[np.arange(sizes.sum()) + np.repeat(np.arange(len(runs)) * ORDER, sizes)], np.cumsum(sizes) - sizes
+    starts = np.cumsum(sizes) - sizes
+    # Between two runs, the first bytes of the later one are context only.
+    text_bytes = np.ones(len(grams), bool)
+    text_bytes[((starts + np.arange(len(runs)) * ORDER)[1:, None] - np.arange(1, ORDER + 1)).ravel()] = False
+    return grams[text_bytes], starts
 
 
 def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,20 +67,31 @@ def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Places:
     """Where integers stand among sorted distinct ``keys``, which include them all.
 
-    A table of slots answers most; only integers that lost their slot to another are searched for.
+    Two tables of slots answer most; only integers that lost both slots to others are searched for.
     """
 
+    _FACTORS = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+
     def __init__(self, keys: np.ndarray):
-        self.keys, self.table = keys, np.zeros(1 << _SLOT_BITS, "int32")
-        self.table[self._slot(keys)] = np.arange(len(keys))
+        self.keys, self.tables = keys, []
+        lost = np.arange(len(keys), dtype="int32")
+        for factor in self._FACTORS:
+            table = np.zeros(1 << _SLOT_BITS, "int32")
+            slots = self._slot(keys[lost], factor)
+            table[slots] = lost
+            lost = lost[table[slots] != lost]
+            self.tables.append(table)
 
     @staticmethod
-    def _slot(grams: np.ndarray) -> np.ndarray:
-        return (grams.view("uint64") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
+    def _slot(grams: np.ndarray, factor: int) -> np.ndarray:
+        return ((grams.view("uint64") * np.uint64(factor)) >> np.uint64(64 - _SLOT_BITS)).view("int64")
 
     def __call__(self, wanted: np.ndarray) -> np.ndarray:
-        at = self.table[self._slot(wanted)]
+        first, second = self.tables
+        at = first[self._slot(wanted, self._FACTORS[0])]
         other = np.flatnonzero(self.keys[at] != wanted)
+        at[other] = second[self._slot(wanted[other], self._FACTORS[1])]
+        other = other[self.keys[at[other]] != wanted[other]]
         at[other] = np.searchsorted(self.keys, wanted[other])
         return at
 
@@ -127,25 +143,28 @@ def prices(wanted: np.ndarray, grams: np.ndarray, counts: np.ndarray, short: np.
     return logs
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    """``(word, gram, n)``: how often tokens and grams occur in the texts that train.
+def _count_words(rows: DataFrame) -> DataFrame:
+    """``(word, n)``: how often each token occurs in the texts that train."""
 
-    A token's row has the gram -1, a gram's row an empty word. Grams of other texts are
-    there too, with a count of 0.
-    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in by_length(batches, chars=4_000_000):
+            words = Counter(chain.from_iterable(map(tokens_of, pdf["text"])))
+            yield pd.DataFrame({"word": [*words], "n": [*words.values()]})
+
+    counted = rows.filter("trains").select("text").mapInPandas(run, "word binary, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _count_grams(rows: DataFrame) -> DataFrame:
+    """``(gram, n)`` for every gram of all texts, counted in those that train."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in by_length(batches, chars=4_000_000):
             for trains, texts in pdf.groupby("trains")["text"]:
-                tokens = [tokens_of(t) for t in texts]
-                grams, n = distinct(grams_of(tokens)[0])
-                yield pd.DataFrame({"word": b"", "gram": grams, "n": n if trains else 0})
-                if trains:
-                    words = pd.Series([t for each in tokens for t in each]).value_counts(sort=False)
-                    yield pd.DataFrame({"word": words.index, "gram": -1, "n": words.to_numpy()})
+                grams, n = distinct(grams_of([tokens_of(t) for t in texts])[0])
+                yield pd.DataFrame({"gram": grams, "n": n if trains else 0})
 
-    found = rows.select("text", "trains").mapInPandas(run, "word binary, gram long, n long")
-    return found.groupBy("word", "gram").agg(F.sum("n").alias("n"))
+    return rows.select("text", "trains").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _price_grams(counted: DataFrame) -> DataFrame:
@@ -167,8 +186,8 @@ def _price_grams(counted: DataFrame) -> DataFrame:
 def score_block(texts: pd.DataFrame, answers: pd.DataFrame, total: int, kinds: int) -> Iterator[pd.DataFrame]:
     """``texts`` with their scores, a few MB at a time.
 
-    ``answers(word, gram, value)`` has the count of each trained token and the price of each
-    gram, in rows as those of :func:`_counted`.
+    ``answers(word, gram, value)`` has the count of each trained token, with the gram -1, and
+    the price of each gram, with an empty word.
     """
     is_word = answers["gram"].to_numpy() < 0
     counts = dict(zip(answers["word"][is_word], answers["value"][is_word]))
@@ -205,11 +224,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    counted = written(_counted(rows), "counts")
-    vocabulary, grams = counted.filter("gram < 0"), counted.filter("gram >= 0").select("gram", "n")
+    vocabulary = written(_count_words(rows), "words")
     total, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    priced = written(_price_grams(grams), "prices")
-    known = vocabulary.select("word", "gram", F.col("n").cast("double").alias("value")).unionByName(
+    priced = written(_price_grams(written(_count_grams(rows), "grams")), "prices")
+    known = vocabulary.select("word", F.lit(-1).cast("long").alias("gram"), F.col("n").cast("double").alias("value")).unionByName(
         priced.select(F.lit(b"").alias("word"), "gram", F.col("price").alias("value")))
 
     # The texts are shuffled once, for both of their uses, to more tasks the more there are.
