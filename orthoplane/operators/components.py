@@ -80,15 +80,18 @@ def _linked_to_smallest(edges: DataFrame) -> DataFrame:
     return small.unionByName(below.select("src", F.col("low").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, contract: bool = True) -> DataFrame:
     """``(id, label)`` for every node of ``nodes(id)`` given undirected ``edges(src, dst)``.
 
     ``label`` is the smallest id in the node's component. Edges with a null end are
-    ignored; a node without edges is its own component.
+    ignored; a node without edges is its own component. Without ``contract`` only DataFrame
+    functions run, in more rounds where chains are long.
     """
+    settled = _contracted if contract else reliable_checkpoint
     links = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
-    stars = _contracted(links.filter(F.col("src") != F.col("dst")))
+    down = links.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"), (F.col("src") != F.col("dst")).alias("apart"))
+    stars = settled(down.filter("apart").select("src", "dst"))
     while not _are_stars(stars):
-        stars = _contracted(_linked_to_smallest(stars))
+        stars = settled(_linked_to_smallest(stars))
     found = stars.select(F.col("src").alias("id"), F.col("dst").alias("_low"))
     return nodes.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("_low", "id").alias("label"))

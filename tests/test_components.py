@@ -7,15 +7,15 @@ import pytest
 from orthoplane.operators import components as C
 
 
-@pytest.mark.parametrize("contract_rows", [C.CONTRACT_ROWS, 1])
-def test_components(spark, monkeypatch, contract_rows):
+@pytest.mark.parametrize(("contract_rows", "contract"), [(C.CONTRACT_ROWS, True), (1, True), (1, False)])
+def test_components(spark, monkeypatch, contract_rows, contract):
     monkeypatch.setattr(C, "CONTRACT_ROWS", contract_rows)
     # Made-up graph: a path 0..9 with shuffled ids, a triangle, and isolated nodes.
     path = [7, 3, 9, 0, 5, 8, 1, 6, 2, 4]
     edges = [(a, b) for a, b in zip(path, path[1:])] + [(20, 21), (21, 22), (22, 20), (30, 30), (40, None)]
     nodes = spark.createDataFrame([(i,) for i in list(range(10)) + [20, 21, 22, 30, 40]], "id long")
     e = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.id: r.label for r in C.connected_components(nodes, e).collect()}
+    got = {r.id: r.label for r in C.connected_components(nodes, e, contract).collect()}
     assert got == {**{i: 0 for i in range(10)}, 20: 20, 21: 20, 22: 20, 30: 30, 40: 40}
 
 
