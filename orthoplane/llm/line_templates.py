@@ -4,8 +4,11 @@ Lines go down a tree of fixed depth: by their number of words, then by their lea
 where words with digits share one branch. Within a leaf, lines that agree at most positions
 are one template with other values filled in. To find them, the words of a line are cut into
 one band more than words may vary, so that two such lines have a band in common, and each
-line is compared with the first line of each of its bands. A template that recurs across
-documents stays in the first one and is dropped from the others.
+line is compared with the first line of each of its bands. Other lines can share a band and
+come first, so each line also has keys that leave out a gap, no wider than words may vary:
+whoever shares such a key agrees. Lines that differ in one word, or within one gap, thus
+always meet, whatever else the documents hold. A template that recurs across documents
+stays in the first one and is dropped from the others.
 """
 
 from __future__ import annotations
@@ -13,12 +16,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import reliable_checkpoint
 
 #: Bits of the filter for lines that have company in their leaf, and bits in one of its rows.
 _FILTER_BITS, _ROW_BITS = 1 << 24, 1 << 15
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until no column is called so in any case."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _words(line: Column) -> Column:
     """What stands between spaces; a word with a digit counts as any number."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "0")).otherwise(line)
@@ -51,20 +63,19 @@ def _templates(lines: DataFrame, texts: DataFrame, depth: int, wild_share: float
     wild = F.floor(size * wild_share).cast("int")
     start = lambda band: (depth + F.floor(band * (size - depth) / (wild + 1))).cast("int")
     band = lambda i: F.xxhash64("leaf", i, F.slice("words", start(i) + 1, start(i + 1) - start(i)))
-    banded = worded.select("line", F.explode(F.transform(F.sequence(F.lit(0), wild), band)).alias("band"))
+    gaps = F.ceil((size - depth) / F.greatest(wild, F.lit(1))).cast("int")
+    gap_start = lambda gap: (depth + F.floor(gap * (size - depth) / gaps)).cast("int")
+    around = lambda i: F.xxhash64("leaf", -1 - i, F.slice("words", 1, gap_start(i)), F.slice("words", gap_start(i + 1) + 1, size))
+    keys = F.concat(F.transform(F.sequence(F.lit(0), wild), band), F.transform(F.sequence(F.lit(0), gaps - 1), around))
+    banded = worded.select("line", F.explode(keys).alias("band"))
     first = banded.groupBy("band").agg(F.min("line").alias("first"), F.count("*").alias("n")).filter("n > 1").select("band", "first")
     pairs = banded.join(first, "band").filter("line <> first").select("line", "first").distinct()
     other = worded.select(F.col("line").alias("first"), F.col("words").alias("others"))
     differing = F.size(F.filter(F.zip_with("words", "others", lambda a, b: a != b), lambda x: x))
     alike = pairs.join(worded, "line").join(other, "first").filter(differing <= wild)
-    links = reliable_checkpoint(alike.groupBy("line").agg(F.min("first").alias("template")))
-    # Each link leads to a smaller hash; every round halves the way to the end of the chain.
-    while True:
-        ahead = links.select(F.col("line").alias("template"), F.col("template").alias("next"))
-        ahead = links.join(ahead, "template", "left")
-        links = reliable_checkpoint(ahead.select("line", F.coalesce("next", "template").alias("template"), F.col("next").isNotNull().alias("moved")))
-        if links.filter("moved").isEmpty():
-            return links.select("line", "template")
+    links = alike.select(F.col("line").alias("src"), F.col("first").alias("dst"))
+    found = connected_components(worded.select(F.col("line").alias("id")), links, contract=False)
+    return found.select(F.col("id").alias("line"), F.col("label").alias("template"))
 
 
 def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, min_repeated_words: int = 20, long_line: int = 8) -> DataFrame:
@@ -101,22 +112,23 @@ def recurring_lines(docs: DataFrame, depth: int = 4, wild_share: float = 0.2, mi
     return marked.select("doc_id", "version", "line_no", F.coalesce(F.col("first") != F.col("doc_id"), F.lit(False)).alias("dropped"))
 
 
-def drop_recurring_lines(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with recurring lines cut from ``text``, and ``(lines_dropped)`` per row.
+def drop_recurring_lines(docs: DataFrame, count_as: str = "lines_dropped", **options) -> DataFrame:
+    """``docs`` with recurring lines cut from ``text``, and their number per row in ``count_as``.
 
-    Every row stays, with all its columns; a text of nothing but recurring lines becomes
-    empty. Rows without an id or a text stay as they are. Options as in
-    :func:`recurring_lines`.
+    Every row stays, with all its columns but one named ``count_as``, which is replaced; a
+    text of nothing but recurring lines becomes empty. Rows without an id or a text stay as
+    they are, and an empty table gives no rows. Options as in :func:`recurring_lines`.
     """
+    doc, version, cut = (free_name(name, docs.columns) for name in ("_doc", "_version", "_cut"))
     lines = recurring_lines(docs, **options).filter("dropped")
-    cut = lines.groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version")).agg(
-        F.array_sort(F.collect_set("line_no")).alias("_cut"))
-    joined = docs.join(cut, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_version")), "left")
+    cuts = lines.groupBy(F.col("doc_id").alias(doc), F.col("version").alias(version)).agg(
+        F.array_sort(F.collect_set("line_no")).alias(cut))
+    joined = docs.join(cuts, (F.col("doc_id") == F.col(doc)) & (F.xxhash64("text") == F.col(version)), "left")
     # Text between two cut lines is one run of whole lines.
     all_lines = F.split("text", "\n")
-    after = F.concat(F.array(F.lit(-1)), F.col("_cut"))
-    until = F.concat(F.col("_cut"), F.array(F.size(all_lines)))
+    after = F.concat(F.array(F.lit(-1)), F.col(cut))
+    until = F.concat(F.col(cut), F.array(F.size(all_lines)))
     runs = F.zip_with(after, until, lambda a, b: F.slice(all_lines, a + 2, b - a - 1))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
-    kept = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*kept, F.coalesce(F.size("_cut"), F.lit(0)).alias("lines_dropped"))
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
+    kept = [text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c.lower() != count_as.lower()]
+    return joined.select(*kept, F.coalesce(F.size(cut), F.lit(0)).alias(count_as))

@@ -125,6 +125,25 @@ def test_lines_with_words_changed_at_different_places_recur(spark):
     assert lines_dropped(spark, texts) == [0] + [1] * 59
 
 
+def test_other_lines_do_not_hide_alike_ones(spark):
+    words = [f"word{chr(97 + n)}" for n in range(20)]
+    other = lambda i, n: f"other{chr(97 + i // 26)}{chr(97 + i % 26)}{chr(97 + n)}"
+    texts = [" ".join([*words[:9], changed, *words[10:]]) for changed in ("first", "second")]
+    for i in range(200):  # each shares the leading words and one run of five others
+        start = 4 + i % 4 * 4
+        texts.append(" ".join(w if n < 4 or start <= n < start + 5 else other(i, n) for n, w in enumerate(words)))
+    assert lines_dropped(spark, texts) == [0, 1] + [0] * 200
+
+
+def test_lines_are_cut_beside_columns_of_any_name(spark):
+    notice = "all rights to this text are with us"
+    rows = [(i, f"own {i}\n{notice}", i, "a", "b", "c") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines_dropped long, _doc string, _Version string, `_cut` string")
+    cut = line_templates.drop_recurring_lines(docs, count_as="cut").orderBy("doc_id")
+    assert [tuple(r) for r in cut.collect()] == [(*rows[0], 0), (1, "own 1", *rows[1][2:], 1)]
+    assert [r.lines_dropped for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_lines_of_eight_words_recur_at_once(spark):
     texts = ["all rights to this text are with us", "seven words are too few for this"]
     assert lines_dropped(spark, ["\n".join(texts)] * 2) == [0, 1]
