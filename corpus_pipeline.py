@@ -26,9 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 def cut_recurring_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Cut lines that recur across documents; ``n_chars`` follows the text. No document goes."""
-    cut = line_templates.drop_recurring_lines(docs)
+    dropped = line_templates.free_name("lines_dropped", docs.columns)
+    cut = line_templates.drop_recurring_lines(docs, count_as=dropped)
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
 
@@ -45,9 +46,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFra
 
     Documents without words go. Rows that share an id are taken equally often.
     """
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.max("copies").cast("int").alias("_copies")).filter("_copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    doc, copies, copy = (line_templates.free_name(name, docs.columns) for name in ("_doc", "_copies", "_copy"))
+    mixed = mixing.mix(docs).groupBy(F.col("doc_id").alias(doc)).agg(F.max("copies").cast("int").alias(copies))
+    taken = docs.join(mixed.filter(F.col(copies) > 0), F.col("doc_id").eqNullSafe(F.col(doc)))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
