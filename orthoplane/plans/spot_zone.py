@@ -141,8 +141,11 @@ FROM ({_SPOT_IN_ZONE_SQL}) p GROUP BY 1, 2
 
 def hourly_zone_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct spots strictly inside each zone per UTC hour of ``seen_at``."""
-    pairs = _spot_zone_pairs(spark, table_dir, ("seen_at",))
-    return pairs.groupBy("zone_id", hour_of("seen_at").alias("hour")).agg(F.count(F.lit(1)).alias("spot_count"))
+    # Hours travel as whole numbers, so that no time zone plays a part.
+    hour = F.unix_seconds(hour_of("seen_at")).alias("hour")
+    spots = usable_spots(read_table(spark, table_dir, "spots")).select("spot_id", "x", "y", hour)
+    counts = group_counts_per_rect(spots, _zones(spark, table_dir), "zone_id", "hour", point_id="spot_id", count_col="spot_count")
+    return counts.withColumn("hour", F.timestamp_seconds("hour"))
 
 
 def approx_zone_counts(spark: SparkSession, table_dir: str, fraction: float = 0.5) -> DataFrame:
