@@ -195,9 +195,8 @@ WHERE NOT EXISTS (SELECT 1 FROM ({_SPOT_IN_ZONE_SQL}) p WHERE p.spot_id = s.spot
 
 def spots_outside_zones(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct spots strictly inside no zone (edges count as outside)."""
-    inside = _spot_zone_pairs(spark, table_dir).select("spot_id")
-    spots = distinct_spots(read_table(spark, table_dir, "spots")).select("spot_id", "x", "y")
-    return spots.join(inside, "spot_id", "left_anti")
+    spots = first_containers(_spot_corners(spark, table_dir), "spot_id", _zones(spark, table_dir), "zone_id")
+    return spots.filter(F.col("containers") == 0).select("spot_id", F.col("xmin").alias("x"), F.col("ymin").alias("y"))
 
 
 # --- boxes and zones -------------------------------------------------------------------
