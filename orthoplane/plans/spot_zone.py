@@ -129,8 +129,8 @@ SELECT zone_id, layer, count(*)::BIGINT AS spot_count FROM ({_SPOT_IN_ZONE_SQL})
 
 def zone_layer_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct spots strictly inside each zone per layer, for (zone, layer) pairs with any."""
-    pairs = _spot_zone_pairs(spark, table_dir, ("layer",))
-    return pairs.groupBy("zone_id", "layer").agg(F.count(F.lit(1)).alias("spot_count"))
+    spots = usable_spots(read_table(spark, table_dir, "spots")).select("spot_id", "x", "y", "layer")
+    return group_counts_per_rect(spots, _zones(spark, table_dir), "zone_id", "layer", point_id="spot_id", count_col="spot_count")
 
 
 HOURLY_ZONE_COUNTS_SQL = f"""
