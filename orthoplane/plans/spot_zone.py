@@ -223,14 +223,17 @@ GROUP BY b.box_id
 """
 
 
+def _box_corners(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_boxes(spark, table_dir).select("box_id", "xmin", "ymin", "xmax", "ymax")
+
+
 def containment_lists(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every box with the sorted ids of the zones strictly containing it (empty if none)."""
-    pairs = containment_join(spark, table_dir)
-    lists = pairs.groupBy("box_id").agg(F.array_sort(F.collect_set("zone_id")).alias("zone_ids"))
-    boxes = read_table(spark, table_dir, "boxes").select("box_id")
-    empty = F.array().cast(T.ArrayType(T.LongType()))
-    ids = F.coalesce("zone_ids", empty)
-    return boxes.join(lists, "box_id", "left").select("box_id", ids.alias("zone_ids"), F.size(ids).cast("int").alias("match_count"))
+    boxes = _box_corners(spark, table_dir)
+    lists = container_lists(boxes, "box_id", _zones(spark, table_dir), "zone_id")
+    invalid = boxes.filter(F.col("xmin").isNull()).select("box_id", F.array().cast(T.ArrayType(T.LongType())).alias("containers"))
+    ids = F.col("containers")
+    return lists.unionByName(invalid).select("box_id", ids.alias("zone_ids"), F.size(ids).cast("int").alias("match_count"))
 
 
 BOX_HOME_ZONE_SQL = f"""
