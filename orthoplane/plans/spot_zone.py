@@ -246,18 +246,9 @@ GROUP BY b.box_id
 def box_home_zone(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every valid box with its smallest containing zone (ties to the smaller id) and the
     number of zones containing it."""
-    pairs = _box_zone_pairs(spark, table_dir).select(
-        F.col("i_box_id").alias("box_id"),
-        F.col("o_zone_id").alias("zone_id"),
-        ((F.col("o_xmax") - F.col("o_xmin")) * (F.col("o_ymax") - F.col("o_ymin"))).alias("zone_area"),
-    )
-    best = pairs.groupBy("box_id").agg(
-        F.min(F.struct("zone_area", "zone_id")).alias("best"), F.count(F.lit(1)).alias("zone_count")
-    )
-    boxes = read_boxes(spark, table_dir).filter(F.col("xmin").isNotNull()).select("box_id")
-    return boxes.join(best, "box_id", "left").select(
-        "box_id", F.col("best.zone_id").alias("zone_id"), F.coalesce("zone_count", F.lit(0)).cast("long").alias("zone_count")
-    )
+    zones = _zones(spark, table_dir).withColumn("area", rect_area())
+    homes = first_containers(_box_corners(spark, table_dir), "box_id", zones, "zone_id", "area")
+    return homes.select("box_id", F.col("container").alias("zone_id"), F.col("containers").alias("zone_count"))
 
 
 NESTED_BOXES_SQL = f"""
