@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orthoplane.operators.joins import container_lists, first_containers
+from orthoplane.operators.joins import container_lists, first_containers, with_containers
 from orthoplane.plans import hulls_pairs, spot_zone
 
 
@@ -35,3 +35,20 @@ def test_containers_equal_brute_force(spark, hot_rows):
 def test_no_pairs_are_joined(spark, data_root, capsys, query):
     query(spark, os.path.join(data_root, "sf0.01")).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_containers_reach_their_inner_rectangles_without_pairs(spark):
+    corners = ["double(id % 50) xmin", "double(id % 50) ymin", "double(100 - id % 7) xmax", "double(100 - id % 7) ymax"]
+    outer = spark.range(60).selectExpr("id AS line_id", "concat('r', id % 3) AS id", *corners)
+    inner = spark.range(300).selectExpr("id AS piece", "double(id % 99) xmin", "double(id % 99) ymin", "double(id % 99 + 1) xmax", "double(id % 99 + 1) ymax")
+    frames = outer.collect()
+    for hot_rows in (10, 20_000):
+        found = with_containers(inner, outer, ["id", "line_id"], hot_rows=hot_rows)
+        rows = found.collect()
+        assert len(rows) == 300
+        for r in rows:
+            around = sorted((f.id, f.line_id) for f in frames if f.xmin < r.xmin and f.ymin < r.ymin and f.xmax > r.xmax and f.ymax > r.ymax)
+            assert [tuple(c) for c in r.containers] == around
+        # Only rectangles are shuffled: nothing is gathered after the lists meet the inner ones.
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftOuter") < plan.index("Aggregate")
