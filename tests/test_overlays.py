@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from orthoplane.functions.frames import whole_groups
 from orthoplane.jobs import file_jobs
-from orthoplane.operators.union import covered_strips
+from orthoplane.operators.union import covered_strips, tile_strips
 from orthoplane.plans import overlays
 from orthoplane.sources.lines import BadLineError
 
@@ -94,6 +95,27 @@ def test_strips_cover_each_place_once(framed):
         assert (found == (1 - covered if framed else covered)).all()
 
 
+def test_tiles_worked_on_together_stay_apart():
+    rng = np.random.default_rng(7)
+    at, size = rng.integers(0, 20, (900, 2)), rng.integers(1, 9, (900, 2))
+    rects = np.stack([at[:, 0], at[:, 0] + size[:, 0], at[:, 1], at[:, 1] + size[:, 1]], axis=1).astype(float)
+    tile = np.sort(rng.integers(0, 12, 900) ** 2 // 12)
+    of, strips = tile_strips(tile, rects)
+    for n in range(tile.max() + 1):
+        area = sum((x1 - x0) * (y1 - y0) for x0, x1, y0, y1 in strips[of == n])
+        cells = np.zeros((30, 30), bool)
+        for x0, x1, y0, y1 in rects[tile == n].astype(int):
+            cells[x0:x1, y0:y1] = True
+        assert area == cells.sum()
+
+
+def test_a_large_group_is_put_together_once(monkeypatch):
+    joined, concat = [], pd.concat
+    monkeypatch.setattr(pd, "concat", lambda frames, **kw: joined.append(sum(map(len, frames))) or concat(frames, **kw))
+    batches = [pd.DataFrame({"g": [g] * 10}) for g in [1, *[2] * 30, 3]]
+    assert [len(pdf) for pdf in whole_groups(iter(batches), ["g"])] == [10, 300, 10] and sum(joined) == 320
+
+
 def test_strips_do_not_grow_with_the_square_of_the_boxes():
     rng = np.random.default_rng(6)
     strips = []
