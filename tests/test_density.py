@@ -11,6 +11,7 @@ import pytest
 
 from orthoplane.operators.clusters import density_clusters
 from orthoplane.operators.nearest import nearest_points
+from orthoplane.operators.squares import SquareIndex, covering, square_tree
 from orthoplane.plans import density
 
 
@@ -117,3 +118,18 @@ def test_store_is_balanced_and_replaced(spark, tmp_path):
     inside = (xy[:, 0] >= -8) & (xy[:, 0] <= 20) & (xy[:, 1] >= -8) & (xy[:, 1] <= 33)
     assert sorted(r.spot_id for r in found.collect()) == np.flatnonzero(inside).tolist()
     assert density.stored_spots_in_window(spark, str(tmp_path), (2e5, -1.0, 4e5, 1.0)).count() == 1
+
+
+def test_places_meet_only_squares_within_reach(spark):
+    rng = np.random.default_rng(8)
+    xy = np.vstack([rng.normal(500, 3, (4000, 2)), rng.uniform(0, 1000, (400, 2))])  # a made-up town on a wide plain
+    points = as_points(spark, xy)
+    squares = covering(points)
+    index = SquareIndex(square_tree(points, squares, 50).toPandas(), squares)
+    leaf = index.leaf_of(xy[:, 0], xy[:, 1])
+    assert (np.bincount(leaf, minlength=len(index.n))[~index.split] == index.n[~index.split]).all()
+    at = rng.uniform(0, 1000, (200, 2))
+    squared = ((at[:, None] - xy) ** 2).sum(axis=2)
+    place, near = index.leaves_near(at[:, 0], at[:, 1], np.sort(squared, axis=1)[:, 4], 5)
+    nearest = {(i, leaf[j]) for i, row in enumerate(squared) for j in np.argsort(row)[:5]}
+    assert nearest <= set(zip(place, near)) and len(place) < 4 * len(at)
