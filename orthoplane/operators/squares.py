@@ -162,6 +162,7 @@ def with_leaf(points: DataFrame, tree: DataFrame, squares: Squares) -> DataFrame
     level = F.explode(F.array(*map(F.lit, levels)) if levels else F.array().cast("array<int>"))
     keyed = points.filter(squares.holds()).withColumn("level", level)
     keyed = keyed.withColumns({"cx": squares.index(F.col("x"), F.col("level")), "cy": squares.index(F.col("y"), F.col("level"))})
-    placed = keyed.join(leaves, NODE).select(*points.columns, *NODE)
+    # The leaves are few next to their points, so the points stay where they are.
+    placed = keyed.join(F.broadcast(leaves), NODE).select(*points.columns, *NODE)
     none = {c: F.lit(None).cast(placed.schema[c].dataType) for c in NODE}
     return placed.unionByName(points.filter(~squares.holds()).withColumns(none))
