@@ -33,3 +33,9 @@ def test_no_edges(spark):
     empty = spark.createDataFrame([], "src long, dst long")
     got = C.connected_components(spark.range(3), empty)
     assert sorted((r.id, r.label) for r in got.collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_graph_that_fits_a_task_needs_no_rounds(spark, monkeypatch):
+    monkeypatch.setattr(C, "_linked_to_smallest", None)
+    edges = spark.range(299).selectExpr("299 - id AS src", "298 - id AS dst").repartition(24)
+    assert C.connected_components(spark.range(300), edges).filter("label != 0").isEmpty()
