@@ -40,6 +40,8 @@ from .grid import (
 _KEYS = ["_lvl", "_cx", "_cy", "_salt"]
 #: Inner rectangles of one cell that a task takes at a time when it looks for those around them.
 CONTAINER_ROWS = 200_000
+#: Points that a task counts on average.
+TASK_POINTS = 250_000
 #: Comparisons of an inner and an outer rectangle made at once.
 _HITS = 1 << 22
 
@@ -294,7 +296,7 @@ def count_per_rect(
     y: str = "y",
     boundary: str = "exclude",
     count_col: str = "point_count",
-    group_rows: int = 1_000_000,
+    group_rows: int = 500_000,
 ) -> DataFrame:
     """Every row of ``rects`` with the number of points strictly inside it; 0 when none.
 
@@ -311,7 +313,7 @@ def count_per_rect(
 
 def group_counts_per_rect(
     points: DataFrame, rects: DataFrame, rect_id: str, by: str, *, point_id: str | None = None, count_col: str = "point_count",
-    group_rows: int = 1_000_000,
+    group_rows: int = 500_000,
 ) -> DataFrame:
     """``(rect_id, by, count_col)``: the points strictly inside each rectangle for each value of
     ``by``, where there are any; null is a value. Points ``(x, y)`` are counted as in
@@ -339,9 +341,17 @@ def _counts(points: DataFrame, rects: DataFrame, rect_id: str, by: str | None, p
     pts = split_cells(pts, crowded, part, "_salt", "_other")
     cells = split_cells(cells, crowded, F.xxhash64("_rect"), "_other", "_salt")
     keys = [*_KEYS, "_other"] if crowded else _KEYS[:3]
+    if len(grid.levels) == 1:
+        keys = keys[1:]  # a constant key would hide the repartitioning below from the steps after it
+    # Left alone, Spark joins small partitions until a task holds millions of points; a fixed number stays.
+    tasks = rows * len(grid.levels) // TASK_POINTS
+    if tasks > spark.sparkContext.defaultParallelism:
+        pts = pts.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    elif point_id:
+        pts = pts.repartition(*keys)
     if point_id:
         # Copies of a point share its cell and part, so dropping them here needs no shuffle of its own.
-        pts = pts.repartition(*keys).dropDuplicates([*keys, "_point"])
+        pts = pts.dropDuplicates([*keys, "_point"])
     columns = ["_rect", *(["_by"] if by else []), "n"]
 
     def count(inside: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:

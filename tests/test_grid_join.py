@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orthoplane.operators import joins
 from orthoplane.operators.grid import hot_cells, plan_grid, point_cells
 from orthoplane.operators.joins import containment_pairs, count_per_rect, point_rect_pairs
 from orthoplane.session import read_table
@@ -63,3 +64,13 @@ def test_counts_equal_brute_force(spark, group_rows, boundary):
     for point_id, expected in (("pid", inside.sum(axis=1)), (None, inside[:, ids].sum(axis=1))):
         found = count_per_rect(points, rects, "rid", point_id=point_id, boundary=boundary, group_rows=group_rows).collect()
         assert {r.rid: r.point_count for r in found} == dict(enumerate(expected.tolist()))
+
+
+def test_point_counts_are_dealt_over_tasks_by_number_of_points(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_POINTS", 50)
+    points = spark.range(2000).selectExpr("id AS spot", "double(id % 50) AS x", "double(id div 50) AS y")
+    rects = spark.range(40).selectExpr("id", "double(id) - 0.5 AS xmin", "-1D AS ymin", "double(id) + 0.5 AS xmax", "99D AS ymax")
+    counts = joins._counts(points, rects, "id", None, "spot", "x", "y", "exclude", 500_000)
+    assert counts.rdd.getNumPartitions() >= 40
+    got = joins.count_per_rect(points, rects, "id", point_id="spot")
+    assert {r.point_count for r in got.collect()} == {40}
